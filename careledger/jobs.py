@@ -12,7 +12,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careledger.plans import measures, reports
+from careledger.plans import clinical, insights, measures, reports, revenue, utilization
 from careledger.plans.warehouse import REPORTING_DATE, AnalyticsTables, build_analytics
 from careledger.sources.raw import read_raw
 
@@ -91,3 +91,165 @@ def collection_rate(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_D
 
 def sliced_revenue_totals(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
     return measures.sliced_revenue_totals(outstanding_claims(spark, raw_dir, as_of))
+
+
+# ---------------------------------------------------------------- analyses of the views
+
+
+def top_debtors(spark: SparkSession, raw_dir: str, k: int = 10, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    return insights.top_debtors(outstanding_claims(spark, raw_dir, as_of), k)
+
+
+def workload_imbalance(spark: SparkSession, raw_dir: str, factor: float = 2.0, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    return insights.workload_imbalance(provider_visits(spark, raw_dir, as_of), factor)
+
+
+def facility_workload(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    return insights.facility_workload(provider_visits(spark, raw_dir, as_of))
+
+
+def super_utilizers(spark: SparkSession, raw_dir: str, min_visits: int = 600, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    return insights.super_utilizers(patient_summary(spark, raw_dir, as_of), min_visits)
+
+
+def complexity_by_visit_band(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    a = analytics(spark, raw_dir, as_of)
+    summary = reports.patient_summary(a.dim_patients, a.fact_encounters, a.fact_conditions)
+    risk = reports.patient_clinical_risk(a.fact_conditions, a.dim_patients, sort=False)
+    return insights.complexity_by_visit_band(summary, risk)
+
+
+def demographic_profile(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    return insights.demographic_profile(patient_summary(spark, raw_dir, as_of), as_of)
+
+
+def cohort_totals(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    a = analytics(spark, raw_dir, as_of)
+    return insights.cohort_totals(reports.patient_clinical_risk(a.fact_conditions, a.dim_patients, sort=False))
+
+
+def collection_trend(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    return insights.collection_trend(outstanding_claims(spark, raw_dir, as_of))
+
+
+# ---------------------------------------------------------------- clinical analyses
+
+
+def condition_prevalence(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    a = analytics(spark, raw_dir, as_of)
+    return clinical.condition_prevalence(a.fact_conditions, a.dim_patients)
+
+
+def multimorbidity_patients(spark: SparkSession, raw_dir: str, k: int = 2, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    return clinical.multimorbidity_patients(analytics(spark, raw_dir, as_of).fact_conditions, as_of, k)
+
+
+def active_conditions_as_of(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    return clinical.active_conditions_as_of(analytics(spark, raw_dir, as_of).fact_conditions, as_of)
+
+
+def condition_duration_stats(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    return clinical.condition_duration_stats(analytics(spark, raw_dir, as_of).fact_conditions)
+
+
+def readmissions_30d(spark: SparkSession, raw_dir: str, window_days: int = 30, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    return clinical.readmissions_30d(analytics(spark, raw_dir, as_of).fact_encounters, window_days)
+
+
+def care_episodes(spark: SparkSession, raw_dir: str, gap_days: int = 30, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    return clinical.care_episodes(analytics(spark, raw_dir, as_of).fact_encounters, gap_days)
+
+
+def patient_event_timeline(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    a = analytics(spark, raw_dir, as_of)
+    return clinical.patient_event_timeline(a.fact_encounters, a.fact_conditions, a.fact_claims)
+
+
+# ---------------------------------------------------------------- utilization
+
+
+def visit_frequency_trend(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    return utilization.visit_frequency_trend(analytics(spark, raw_dir, as_of).fact_encounters)
+
+
+def patient_cohort_retention(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    return utilization.patient_cohort_retention(analytics(spark, raw_dir, as_of).fact_encounters)
+
+
+def geographic_utilization(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    a = analytics(spark, raw_dir, as_of)
+    return utilization.geographic_utilization(a.dim_patients, a.fact_encounters)
+
+
+def out_of_pocket_by_patient(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    return utilization.out_of_pocket_by_patient(analytics(spark, raw_dir, as_of).fact_encounters)
+
+
+def provider_patient_panel(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    return utilization.provider_patient_panel(analytics(spark, raw_dir, as_of).fact_encounters)
+
+
+def approx_distinct_patients_per_provider(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    return utilization.approx_distinct_patients_per_provider(analytics(spark, raw_dir, as_of).fact_encounters)
+
+
+def payer_mix(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    return utilization.payer_mix(analytics(spark, raw_dir, as_of).fact_encounters)
+
+
+def encounter_class_mix(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    return utilization.encounter_class_mix(analytics(spark, raw_dir, as_of).fact_encounters)
+
+
+def speciality_workload(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    a = analytics(spark, raw_dir, as_of)
+    return utilization.speciality_workload(a.fact_encounters, a.dim_providers)
+
+
+def organization_workload(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    return utilization.organization_workload(analytics(spark, raw_dir, as_of).fact_encounters)
+
+
+# ---------------------------------------------------------------- revenue cycle
+
+
+def claim_aging_buckets(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    return revenue.claim_aging_buckets(outstanding_claims(spark, raw_dir, as_of), as_of)
+
+
+def payment_lag(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    a = analytics(spark, raw_dir, as_of)
+    return revenue.payment_lag(a.fact_claims, a.fact_claim_transactions)
+
+
+def claim_current_balance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return revenue.claim_current_balance(read_raw(spark, raw_dir).claim_transactions)
+
+
+def claim_balance_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return revenue.claim_balance_reconciliation(read_raw(spark, raw_dir).claim_transactions)
+
+
+def transfer_mismatches(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return revenue.transfer_mismatches(read_raw(spark, raw_dir).claim_transactions)
+
+
+def payment_method_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return revenue.payment_method_mix(analytics(spark, raw_dir).fact_claim_transactions)
+
+
+def provider_revenue(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    a = analytics(spark, raw_dir, as_of)
+    return revenue.provider_revenue(a.fact_claims, a.fact_claim_transactions)
+
+
+def procedure_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return revenue.procedure_revenue(analytics(spark, raw_dir).fact_claim_transactions)
+
+
+def claim_diagnosis_counts(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    return revenue.claim_diagnosis_counts(analytics(spark, raw_dir, as_of).fact_claims)
+
+
+def insurance_mix(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    return revenue.insurance_mix(analytics(spark, raw_dir, as_of).fact_claims)

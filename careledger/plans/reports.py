@@ -59,11 +59,12 @@ def patient_summary(
     )
 
 
-def patient_clinical_risk(fact_conditions: DataFrame, dim_patients: DataFrame) -> DataFrame:
+def patient_clinical_risk(fact_conditions: DataFrame, dim_patients: DataFrame, sort: bool = True) -> DataFrame:
     """Patients with conditions, ranked by their number of condition rows (1, 1, 3 on ties).
 
     ``total_encounters`` counts the distinct visits among the patient's
-    condition rows. Rows come in ascending rank.
+    condition rows. Rows come in ascending rank; ``sort=False`` skips the final
+    sort when the view feeds another aggregation.
     """
     per_patient = fact_conditions.groupBy("patient_id").agg(
         F.count_distinct("encounter_id").alias("total_encounters"),
@@ -75,13 +76,14 @@ def patient_clinical_risk(fact_conditions: DataFrame, dim_patients: DataFrame) -
     )
     named = per_patient.join(names, per_patient["patient_id"] == names["__pid"], "left")
     ranked = global_rank(named, "total_conditions", "clinical_risk_rank")
-    return ranked.select(
+    out = ranked.select(
         "patient_id",
         "patient_full_name",
         F.col("total_encounters").cast("long").alias("total_encounters"),
         F.col("total_conditions").cast("long").alias("total_conditions"),
         "clinical_risk_rank",
-    ).orderBy("clinical_risk_rank", "patient_id")
+    )
+    return out.orderBy("clinical_risk_rank", "patient_id") if sort else out
 
 
 def outstanding_claims(fact_claims: DataFrame, fact_claim_transactions: DataFrame) -> DataFrame:
