@@ -12,7 +12,8 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careledger.plans import clinical, insights, measures, reports, revenue, utilization
+from careledger.plans import audit, clinical, insights, layers, measures, reports, revenue, utilization
+from careledger.sources import storage
 from careledger.plans.warehouse import REPORTING_DATE, AnalyticsTables, build_analytics
 from careledger.sources.raw import read_raw
 
@@ -253,3 +254,71 @@ def claim_diagnosis_counts(spark: SparkSession, raw_dir: str, as_of: AsOf = REPO
 
 def insurance_mix(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
     return revenue.insurance_mix(analytics(spark, raw_dir, as_of).fact_claims)
+
+
+# ---------------------------------------------------------------- data-quality audits
+
+
+def raw_integrity_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return audit.raw_integrity_report(read_raw(spark, raw_dir))
+
+
+def analytics_integrity_report(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    return audit.analytics_integrity_report(analytics(spark, raw_dir, as_of))
+
+
+def primary_key_violations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return audit.primary_key_violations(read_raw(spark, raw_dir))
+
+
+def required_field_nulls(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return audit.required_field_nulls(read_raw(spark, raw_dir))
+
+
+def castability_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return audit.castability_report(read_raw(spark, raw_dir))
+
+
+def duplicate_row_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return audit.duplicate_row_report(read_raw(spark, raw_dir))
+
+
+def cleaning_drop_audit(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    return audit.cleaning_drop_audit(read_raw(spark, raw_dir), as_of)
+
+
+def duplicate_patient_candidates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return audit.duplicate_patient_candidates(read_raw(spark, raw_dir).patients)
+
+
+def encounter_date_anomalies(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    raw = read_raw(spark, raw_dir)
+    return audit.encounter_date_anomalies(raw.encounters, raw.patients, as_of)
+
+
+def foreign_key_violations(
+    spark: SparkSession, raw_dir: str, quarantine_table: str = "careledger_quarantine.foreign_key_violations"
+) -> DataFrame:
+    """Lists broken raw references and writes them to a quarantine table, which it returns."""
+    database = quarantine_table.split(".")[0]
+    storage.create_layer(spark, database)
+    storage.replace_table(audit.foreign_key_violations(read_raw(spark, raw_dir)), quarantine_table)
+    return spark.table(quarantine_table)
+
+
+# ---------------------------------------------------------------- layers and publication
+
+
+def publish_report_views(
+    spark: SparkSession, raw_dir: str, database: str = "careledger_reports", as_of: AsOf = REPORTING_DATE
+) -> DataFrame:
+    """Publishes the four report views of the analytics layer built from ``raw_dir``."""
+    return layers.publish_reports(spark, analytics(spark, raw_dir, as_of), database)
+
+
+def bucketed_fact_layout(
+    spark: SparkSession, raw_dir: str, database: str = "careledger_layout", buckets: int = 16,
+    as_of: AsOf = REPORTING_DATE,
+) -> DataFrame:
+    """Writes the cleaned tables of ``raw_dir`` bucketed on their join keys."""
+    return layers.bucketed_fact_layout(spark, analytics(spark, raw_dir, as_of), database, buckets)

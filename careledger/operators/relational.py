@@ -30,43 +30,66 @@ def top_keys(df: DataFrame, key: str, k: int) -> DataFrame:
     )
 
 
-def semi_join_salted(
+def join_salted(
     child: DataFrame,
     child_col: str,
-    parent_keys: DataFrame,
+    parent: DataFrame,
+    parent_col: str,
+    how: str = "left_semi",
     hot: DataFrame | None = None,
     salts: int = 16,
 ) -> DataFrame:
-    """Left semi join of ``child`` to a key column, spreading hot child keys over tasks.
+    """Joins ``child`` to ``parent`` on one key, spreading hot child keys over tasks.
 
     A single key (one super-utilizer patient, say) may hold a large share of the
     child rows, and a shuffled join would hand all of them to one task. Keys
     listed in ``hot`` (a one-column DataFrame of at most a few dozen keys, see
     ``top_keys``) get a salt in ``[0, salts)`` taken from a hash of the child
-    row, so the same row always gets the same salt when a task is retried; the
-    parent side repeats only those hot keys once per salt. Every other key
-    keeps salt 0, and the join is on ``(key, salt)``. With ``hot=None`` this is
-    a plain semi join.
+    row, so a retried task gives every row the same salt again; the parent side
+    repeats only the rows of those hot keys once per salt. Every other key keeps
+    salt 0, and the join is on ``(key, salt)``. ``how`` is ``left_semi``,
+    ``left_anti``, ``left`` or ``inner``; the parent's key column is dropped
+    from the result. With ``hot=None`` this is a plain join.
     """
-    parent = parent_keys.select(F.col(parent_keys.columns[0]).alias("__parent_key"))
+    p = parent.withColumnRenamed(parent_col, "__parent_key")
     if hot is None:
-        return child.join(parent, child[child_col] == parent["__parent_key"], "left_semi")
+        out = child.join(p, child[child_col] == p["__parent_key"], how)
+        return out if how in ("left_semi", "left_anti") else out.drop("__parent_key")
     hot_b = F.broadcast(hot.select(F.col(hot.columns[0]).alias("__hot_key")).withColumn("__hot", F.lit(True)))
     row_hash = F.xxhash64(*[F.col(c) for c in child.columns])
     salted_child = child.join(hot_b, child[child_col] == hot_b["__hot_key"], "left").withColumn(
         "__salt", F.when(F.col("__hot"), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("long")
-    )
-    salted_parent = parent.join(hot_b, parent["__parent_key"] == hot_b["__hot_key"], "left").select(
-        "__parent_key",
+    ).drop("__hot_key", "__hot")
+    salted_parent = p.join(hot_b, p["__parent_key"] == hot_b["__hot_key"], "left").withColumn(
+        "__parent_salt",
         F.explode(
             F.when(F.col("__hot"), F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long")))
             .otherwise(F.array(F.lit(0).cast("long")))
-        ).alias("__parent_salt"),
-    )
+        ),
+    ).drop("__hot_key", "__hot")
     cond = (salted_child[child_col] == salted_parent["__parent_key"]) & (
         salted_child["__salt"] == salted_parent["__parent_salt"]
     )
-    return salted_child.join(salted_parent, cond, "left_semi").drop("__hot_key", "__hot", "__salt")
+    out = salted_child.join(salted_parent, cond, how)
+    if how in ("left_semi", "left_anti"):
+        return out.drop("__salt")
+    return out.drop("__salt", "__parent_key", "__parent_salt")
+
+
+def semi_join_salted(
+    child: DataFrame, child_col: str, parent_keys: DataFrame, hot: DataFrame | None = None, salts: int = 16
+) -> DataFrame:
+    """Left semi join of ``child`` to the first column of ``parent_keys`` (see ``join_salted``)."""
+    keys = parent_keys.select(F.col(parent_keys.columns[0]).alias("__k"))
+    return join_salted(child, child_col, keys, "__k", "left_semi", hot, salts)
+
+
+def anti_join_salted(
+    child: DataFrame, child_col: str, parent_keys: DataFrame, hot: DataFrame | None = None, salts: int = 16
+) -> DataFrame:
+    """Left anti join of ``child`` to the first column of ``parent_keys`` (see ``join_salted``)."""
+    keys = parent_keys.select(F.col(parent_keys.columns[0]).alias("__k"))
+    return join_salted(child, child_col, keys, "__k", "left_anti", hot, salts)
 
 
 def drop_orphans(
