@@ -66,3 +66,17 @@ def stream_dedup_transactions(
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+# DuckDB statements of the final results over the raw tables (one batch over distinct rows).
+CLAIM_BALANCES_SQL = """
+SELECT claim_id, count(DISTINCT id) AS lines,
+  CAST(coalesce(sum(CAST(amount AS DECIMAL(12,2))), 0) AS DECIMAL(22,2)) AS billed,
+  CAST(coalesce(sum(CAST(payments AS DECIMAL(12,2))), 0) AS DECIMAL(22,2)) AS paid,
+  CAST(coalesce(sum(CAST(adjustments AS DECIMAL(12,2))), 0) AS DECIMAL(22,2)) AS adjusted,
+  CAST(coalesce(sum(CAST(outstanding AS DECIMAL(12,2))), 0) AS DECIMAL(22,2)) AS outstanding_sum,
+  max(CAST(from_date AS TIMESTAMPTZ)) AS last_line_time
+FROM (SELECT DISTINCT * FROM claim_transactions) GROUP BY claim_id
+"""
+
+DEDUP_TRANSACTIONS_SQL = "SELECT DISTINCT * FROM claim_transactions"

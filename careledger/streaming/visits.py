@@ -130,3 +130,17 @@ def stream_daily_visit_counts(
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+# DuckDB statements of the final results over the raw tables.
+SUPER_UTILIZER_ALERTS_SQL = """
+WITH v AS (SELECT DISTINCT id, patient, CAST(start AS TIMESTAMPTZ) AS t FROM encounters WHERE patient IS NOT NULL),
+r AS (SELECT patient, id, t, row_number() OVER (PARTITION BY patient ORDER BY t, id) AS rn,
+        count(*) OVER (PARTITION BY patient) AS n FROM v)
+SELECT patient AS patient_id, n AS visits, t AS reached_at, id AS reached_by FROM r WHERE rn = 600
+"""
+
+DAILY_VISIT_COUNTS_SQL = """
+SELECT provider, CAST(left(start, 10) AS DATE) AS visit_day, count(DISTINCT id) AS visits, count(DISTINCT patient) AS patients
+FROM encounters GROUP BY 1, 2
+"""
