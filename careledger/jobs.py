@@ -12,7 +12,10 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careledger.plans import audit, clinical, insights, layers, measures, reports, revenue, utilization
+from pyspark.sql import functions as F
+
+from careledger.operators import sketches
+from careledger.plans import audit, clinical, insights, layers, measures, models, network, reports, revenue, utilization
 from careledger.sources import storage
 from careledger.plans.warehouse import REPORTING_DATE, AnalyticsTables, build_analytics
 from careledger.sources.raw import read_raw
@@ -322,3 +325,87 @@ def bucketed_fact_layout(
 ) -> DataFrame:
     """Writes the cleaned tables of ``raw_dir`` bucketed on their join keys."""
     return layers.bucketed_fact_layout(spark, analytics(spark, raw_dir, as_of), database, buckets)
+
+
+# ---------------------------------------------------------------- sketches and networks
+
+
+def approx_charge_percentiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of charged amounts per charge line."""
+    charges = analytics(spark, raw_dir).fact_claim_transactions.where(F.col("type") == "Charge")
+    return sketches.approx_percentiles(
+        charges.select(F.col("amount").cast("double").alias("amount")), "amount", [0.5, 0.9, 0.99]
+    ).select("percentile", F.col("value").alias("amount"))
+
+
+def frequent_patients(spark: SparkSession, raw_dir: str, share: float = 0.01) -> DataFrame:
+    """Patients holding at least ``share`` of all raw ledger lines, from a one-pass summary."""
+    lines = read_raw(spark, raw_dir).claim_transactions
+    return sketches.heavy_hitters(lines, "patient_id", share).select("patient_id", F.col("approx_rows").alias("approx_lines"), "share")
+
+
+def provider_referral_components(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    return network.provider_referral_components(analytics(spark, raw_dir, as_of).fact_claims)
+
+
+def provider_referral_rank(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    return network.provider_referral_rank(analytics(spark, raw_dir, as_of).fact_claims)
+
+
+def shared_patient_provider_pairs(
+    spark: SparkSession, raw_dir: str, min_shared: int = 5, as_of: AsOf = REPORTING_DATE
+) -> DataFrame:
+    return network.shared_patient_provider_pairs(analytics(spark, raw_dir, as_of).fact_encounters, min_shared)
+
+
+# ---------------------------------------------------------------- models and forecasts
+
+
+def unpaid_claim_risk_model(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Unpaid-balance probability per claim from a model trained on claims not held out."""
+    a = analytics(spark, raw_dir, as_of)
+    scores, _ = models.unpaid_claim_risk_model(
+        a.fact_claims, a.fact_encounters, a.dim_patients, read_raw(spark, raw_dir).claim_transactions
+    )
+    return scores
+
+
+def unpaid_claim_risk_auc(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Held-out area under the ROC curve of the unpaid-claim model."""
+    a = analytics(spark, raw_dir, as_of)
+    _, auc = models.unpaid_claim_risk_model(
+        a.fact_claims, a.fact_encounters, a.dim_patients, read_raw(spark, raw_dir).claim_transactions
+    )
+    return spark.createDataFrame([("unpaid_claim_risk_model", float(auc))], "model string, heldout_auc double")
+
+
+def readmission_risk_model(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """30-day readmission probability per inpatient stay from the patient's prior history."""
+    a = analytics(spark, raw_dir, as_of)
+    scores, _ = models.readmission_risk_model(
+        a.fact_encounters, a.fact_conditions, clinical.readmissions_30d(a.fact_encounters)
+    )
+    return scores
+
+
+def readmission_risk_auc(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Held-out area under the ROC curve of the readmission model."""
+    a = analytics(spark, raw_dir, as_of)
+    _, auc = models.readmission_risk_model(
+        a.fact_encounters, a.fact_conditions, clinical.readmissions_30d(a.fact_encounters)
+    )
+    return spark.createDataFrame([("readmission_risk_model", float(auc))], "model string, heldout_auc double")
+
+
+def patient_segments(spark: SparkSession, raw_dir: str, k: int = 4, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Utilization and condition-burden segments of the cleaned patients."""
+    a = analytics(spark, raw_dir, as_of)
+    summary = reports.patient_summary(a.dim_patients, a.fact_encounters, a.fact_conditions)
+    outstanding = reports.outstanding_claims(a.fact_claims, a.fact_claim_transactions)
+    return models.patient_segments(summary, a.fact_conditions, a.fact_encounters, outstanding, k)
+
+
+def visit_volume_forecast(spark: SparkSession, raw_dir: str, horizon: int = 6, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Monthly visit forecasts per facility location."""
+    a = analytics(spark, raw_dir, as_of)
+    return models.visit_volume_forecast(a.fact_encounters, a.dim_providers, horizon, as_of)
