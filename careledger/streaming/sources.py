@@ -8,7 +8,7 @@ from careledger.schemas import RAW_COLUMNS, raw_schema
 
 
 def read_raw_stream(spark: SparkSession, source_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """A raw table as a stream of the Parquet files arriving in ``source_dir``.
+    """A raw table as a stream of the Parquet files arriving in ``source_dir`` (a folder or a glob).
 
     The schema is the table's fixed all-text schema; ``files_per_batch`` caps
     how many new files one micro-batch takes.
