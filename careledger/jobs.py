@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careledger.operators import sketches
+from careledger.operators.materialize import materialize
 from careledger.plans import audit, clinical, insights, layers, measures, models, network, reports, revenue, utilization
 from careledger.sources import storage
 from careledger.plans.warehouse import REPORTING_DATE, AnalyticsTables, build_analytics
@@ -267,7 +268,9 @@ def raw_integrity_report(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def analytics_integrity_report(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
-    return audit.analytics_integrity_report(analytics(spark, raw_dir, as_of))
+    """The 29 rules on the analytics layer; the six tables are built once and checked from there."""
+    built = analytics(spark, raw_dir, as_of)
+    return audit.analytics_integrity_report(AnalyticsTables(**{n: materialize(df) for n, df in built.items()}))
 
 
 def primary_key_violations(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -11,22 +11,10 @@ convergence scalar per round.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Writes ``df`` to the checkpoint folder and returns the re-read result.
-
-    Without a checkpoint folder (a single-machine session) the rows are
-    persisted instead, which keeps the plan short but not the lineage.
-    """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    return out
+from careledger.operators.materialize import materialize
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 10_000) -> DataFrame:

@@ -149,27 +149,3 @@ def sliced_totals(
     """Evaluates aggregate measures over the whole input or per slice."""
     src = df if where is None else df.where(where)
     return src.groupBy(*by).agg(*measures) if by else src.agg(*measures)
-
-
-def dense_index(df: DataFrame, key: str, index_col: str = "idx") -> DataFrame:
-    """Attaches a stable 0-based index to each distinct key without a global sort task.
-
-    ``zipWithIndex``-style numbering: keys are range-partitioned and sorted, each
-    partition counts its keys, and a running sum of the small per-partition counts
-    offsets the local row numbers.
-    """
-    keys = df.select(key).distinct().repartitionByRange(key).sortWithinPartitions(key)
-    local = keys.withColumn("__part", F.spark_partition_id()).withColumn(
-        "__local", F.row_number().over(Window.partitionBy("__part").orderBy(key)) - 1
-    )
-    sizes = local.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"))
-    offsets = sizes.select(
-        "__part",
-        F.coalesce(
-            F.sum("__size").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("__offset"),
-    )
-    return local.join(F.broadcast(offsets), "__part").select(
-        key, (F.col("__offset") + F.col("__local")).cast("long").alias(index_col)
-    )

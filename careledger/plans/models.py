@@ -78,7 +78,7 @@ def unpaid_claim_features(
         F.col("claim_id").alias("__c"), (F.col("current_balance") > 0).cast("double").alias("label")
     )
     charges = (
-        claim_transactions.where(F.upper("type") == "CHARGE").repartition("claim_id").distinct()
+        claim_transactions.where(F.upper("type") == "CHARGE").repartition("claim_id").dropDuplicates(["claim_id", "id"])
         .groupBy(F.col("claim_id").alias("__k"))
         .agg(
             F.count(F.lit(1)).cast("double").alias("charge_lines"),

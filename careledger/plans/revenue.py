@@ -57,8 +57,12 @@ def payment_lag(fact_claims: DataFrame, fact_claim_transactions: DataFrame) -> D
 
 
 def distinct_ledger(claim_transactions: DataFrame) -> DataFrame:
-    """Distinct raw ledger lines, hash-partitioned by claim."""
-    return claim_transactions.repartition("claim_id").distinct()
+    """Distinct raw ledger lines, hash-partitioned by claim.
+
+    Copies of a line share its id (and so its claim); deduplicating on
+    ``(claim_id, id)`` keeps column pruning and reuses the claim partitioning.
+    """
+    return claim_transactions.repartition("claim_id").dropDuplicates(["claim_id", "id"])
 
 
 def _line_time() -> Column:

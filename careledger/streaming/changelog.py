@@ -41,8 +41,12 @@ class ChangelogTable:
         except Exception:
             return self.spark.createDataFrame([], f"{VERSION} long")
 
+    def committed_versions(self) -> set[int]:
+        """The committed version numbers; one small row per merged batch."""
+        return {r[0] for r in self.committed().distinct().collect()}
+
     def is_committed(self, version: int) -> bool:
-        return self.committed().where(F.col(VERSION) == version).limit(1).count() > 0
+        return version in self.committed_versions()
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Writes ``rows`` (at most one per key) as ``version`` and commits it."""

@@ -25,8 +25,9 @@ def _ddl(table: str) -> str:
 def merge_batches(target: ChangelogTable, batches: Iterable[tuple[int, DataFrame]], clean) -> list[int]:
     """Cleans and upserts each ``(sequence_number, raw_batch)`` not merged yet; returns those merged."""
     merged = []
+    done = target.committed_versions()
     for seq, raw_batch in batches:
-        if target.is_committed(seq):
+        if seq in done:
             continue
         target.upsert(clean(raw_batch), seq)
         merged.append(seq)
