@@ -38,14 +38,17 @@ def join_salted(
     how: str = "left_semi",
     hot: DataFrame | None = None,
     salts: int = 16,
+    salt_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Joins ``child`` to ``parent`` on one key, spreading hot child keys over tasks.
 
     A single key (one super-utilizer patient, say) may hold a large share of the
     child rows, and a shuffled join would hand all of them to one task. Keys
     listed in ``hot`` (a one-column DataFrame of at most a few dozen keys, see
-    ``top_keys``) get a salt in ``[0, salts)`` taken from a hash of the child
-    row, so a retried task gives every row the same salt again; the parent side
+    ``top_keys``) get a salt in ``[0, salts)`` taken from a hash of the child's
+    ``salt_by`` columns (default: its first column, usually the row id), so a
+    retried task gives every row the same salt again and only those columns
+    are read for it; the parent side
     repeats only the rows of those hot keys once per salt. Every other key keeps
     salt 0, and the join is on ``(key, salt)``. ``how`` is ``left_semi``,
     ``left_anti``, ``left`` or ``inner``; the parent's key column is dropped
@@ -56,7 +59,7 @@ def join_salted(
         out = child.join(p, child[child_col] == p["__parent_key"], how)
         return out if how in ("left_semi", "left_anti") else out.drop("__parent_key")
     hot_b = F.broadcast(hot.select(F.col(hot.columns[0]).alias("__hot_key")).withColumn("__hot", F.lit(True)))
-    row_hash = F.xxhash64(*[F.col(c) for c in child.columns])
+    row_hash = F.xxhash64(*[F.col(c) for c in (salt_by or child.columns[:1])])
     salted_child = child.join(hot_b, child[child_col] == hot_b["__hot_key"], "left").withColumn(
         "__salt", F.when(F.col("__hot"), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("long")
     ).drop("__hot_key", "__hot")
@@ -77,23 +80,28 @@ def join_salted(
 
 
 def semi_join_salted(
-    child: DataFrame, child_col: str, parent_keys: DataFrame, hot: DataFrame | None = None, salts: int = 16
+    child: DataFrame, child_col: str, parent_keys: DataFrame, hot: DataFrame | None = None, salts: int = 16,
+    salt_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Left semi join of ``child`` to the first column of ``parent_keys`` (see ``join_salted``)."""
     keys = parent_keys.select(F.col(parent_keys.columns[0]).alias("__k"))
-    return join_salted(child, child_col, keys, "__k", "left_semi", hot, salts)
+    return join_salted(child, child_col, keys, "__k", "left_semi", hot, salts, salt_by)
 
 
 def anti_join_salted(
-    child: DataFrame, child_col: str, parent_keys: DataFrame, hot: DataFrame | None = None, salts: int = 16
+    child: DataFrame, child_col: str, parent_keys: DataFrame, hot: DataFrame | None = None, salts: int = 16,
+    salt_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Left anti join of ``child`` to the first column of ``parent_keys`` (see ``join_salted``)."""
     keys = parent_keys.select(F.col(parent_keys.columns[0]).alias("__k"))
-    return join_salted(child, child_col, keys, "__k", "left_anti", hot, salts)
+    return join_salted(child, child_col, keys, "__k", "left_anti", hot, salts, salt_by)
 
 
 def drop_orphans(
-    child: DataFrame, references: Iterable[tuple[str, DataFrame, str]], hot_keys: int = 32
+    child: DataFrame,
+    references: Iterable[tuple[str, DataFrame, str]],
+    hot_keys: int = 32,
+    salt_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Keeps child rows whose every listed key is present in its parent.
 
@@ -101,14 +109,14 @@ def drop_orphans(
     a left semi join, so a NULL child key drops the row and duplicate parent
     keys never multiply child rows; only the parent key column is read. The
     ``hot_keys`` most frequent values of each child column are found once on
-    the input and salted in the join (see ``semi_join_salted``); 0 turns the
-    salting off.
+    the input and salted in the join (see ``join_salted``; ``salt_by`` names
+    the row-identifying columns to hash); 0 turns the salting off.
     """
     refs = list(references)
     hot = {c: top_keys(child, c, hot_keys) if hot_keys > 0 else None for c, _, _ in refs}
     out = child
     for child_col, parent, parent_col in refs:
-        out = semi_join_salted(out, child_col, parent.select(parent_col), hot[child_col])
+        out = semi_join_salted(out, child_col, parent.select(parent_col), hot[child_col], salt_by=salt_by)
     return out
 
 
