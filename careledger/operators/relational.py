@@ -148,7 +148,7 @@ def global_rank(df: DataFrame, score: str, rank_col: str = "rank") -> DataFrame:
         "__score",
         (F.lit(1) + F.coalesce(F.sum("__n").over(higher), F.lit(0))).cast("long").alias(rank_col),
     )
-    return df.join(ranks, df[score] == ranks["__score"], "inner").drop("__score")
+    return df.join(F.broadcast(ranks), df[score] == ranks["__score"], "inner").drop("__score")
 
 
 def sliced_totals(
