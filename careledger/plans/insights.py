@@ -119,9 +119,9 @@ def cohort_totals(clinical_risk: DataFrame) -> DataFrame:
     )
 
 
-def collection_trend(outstanding: DataFrame) -> DataFrame:
-    """Claims, due balance and collection rate per service month."""
-    return outstanding.groupBy(F.trunc("service_date", "month").alias("period")).agg(
+def collection_trend(outstanding: DataFrame, grain: str = "month") -> DataFrame:
+    """Claims, due balance and collection rate per service period (``month``, ``quarter`` or ``year``)."""
+    return outstanding.groupBy(F.trunc("service_date", grain).alias("period")).agg(
         F.count(F.lit(1)).alias("claims"),
         _due().alias("due_balance"),
         safe_divide(
