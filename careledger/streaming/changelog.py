@@ -8,7 +8,9 @@ its row from the greatest committed version (merge on read); ``compact``
 folds all versions into one when the change log grows long.
 
 Writing a version is idempotent: a replayed batch overwrites its own folder
-with the same rows, so restarts never duplicate a key.
+with the same rows, so restarts never duplicate a key. After a compaction,
+readers skip every older version folder by partition pruning, so reading cost
+stops growing with the number of merged batches.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ class ChangelogTable:
         self.path = path
         self.key = list(key)
         self.commits = os.path.join(path, "_commits")
+        self.compactions = os.path.join(path, "_compactions")
 
     def _version_path(self, version: int) -> str:
         return os.path.join(self.path, f"{VERSION}={version}")
@@ -41,6 +44,14 @@ class ChangelogTable:
         except Exception:
             return self.spark.createDataFrame([], f"{VERSION} long")
 
+    def base_version(self) -> int:
+        """The latest compacted version (every older version is folded into it), or -1."""
+        try:
+            value = self.spark.read.schema(f"{VERSION} long").parquet(self.compactions).agg(F.max(VERSION)).first()[0]
+        except Exception:
+            value = None
+        return -1 if value is None else int(value)
+
     def committed_versions(self) -> set[int]:
         """The committed version numbers; one small row per merged batch."""
         return {r[0] for r in self.committed().distinct().collect()}
@@ -68,8 +79,9 @@ class ChangelogTable:
             if schema is None:
                 raise
             return self.spark.createDataFrame([], schema)
-        versions = F.broadcast(self.committed().distinct())
-        live = changes.join(versions, VERSION, "left_semi")
+        base = self.base_version()
+        versions = F.broadcast(self.committed().where(F.col(VERSION) >= base).distinct())
+        live = changes.where(F.col(VERSION) >= base).join(versions, VERSION, "left_semi")
         values = [c for c in live.columns if c not in self.key and c != VERSION]
         latest = live.groupBy(*self.key).agg(
             F.max_by(F.struct(*[F.col(c) for c in values]), F.col(VERSION)).alias("__row")
@@ -77,8 +89,12 @@ class ChangelogTable:
         return latest.select(*self.key, *[F.col(f"__row.{c}").alias(c) for c in values])
 
     def compact(self, version: int) -> None:
-        """Writes the current table as ``version``; older versions may then be removed."""
+        """Folds every committed version into ``version``; readers then skip the older folders.
+
+        ``version`` must be greater than every committed version.
+        """
         self.upsert(self.current(), version)
+        self.spark.createDataFrame([(version,)], f"{VERSION} long").write.mode("append").parquet(self.compactions)
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:

@@ -126,3 +126,15 @@ def test_encounter_refresh_equals_full_build(spark, tmp_path):
     target = ChangelogTable(spark, str(tmp_path / "t"), ["id"])
     out = merge.incremental_encounter_refresh(target, batches, raw.patients, raw.providers)
     assert _rows(out) == _rows(jobs.build_fact_encounters(spark, raw_dir))
+
+
+def test_changelog_compaction_keeps_the_table(spark, tmp_path):
+    t = ChangelogTable(spark, str(tmp_path / "t"), ["k"])
+    t.upsert(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v long"), 0)
+    t.upsert(spark.createDataFrame([("b", 2), ("c", 2)], "k string, v long"), 1)
+    before = _rows(t.current())
+    t.compact(2)
+    assert t.base_version() == 2
+    assert _rows(t.current()) == before == [("a", 1), ("b", 2), ("c", 2)]
+    t.upsert(spark.createDataFrame([("a", 3)], "k string, v long"), 3)
+    assert _rows(t.current()) == [("a", 3), ("b", 2), ("c", 2)]
