@@ -102,6 +102,7 @@ def drop_orphans(
     references: Iterable[tuple[str, DataFrame, str]],
     hot_keys: int = 32,
     salt_by: Sequence[str] | None = None,
+    salted: Iterable[str] | None = None,
 ) -> DataFrame:
     """Keeps child rows whose every listed key is present in its parent.
 
@@ -110,10 +111,18 @@ def drop_orphans(
     keys never multiply child rows; only the parent key column is read. The
     ``hot_keys`` most frequent values of each child column are found once on
     the input and salted in the join (see ``join_salted``; ``salt_by`` names
-    the row-identifying columns to hash); 0 turns the salting off.
+    the row-identifying columns to hash); 0 turns the salting off. ``salted``
+    limits the salting to the listed child columns, for references where one
+    key can hold a large share of rows; the other joins are left to adaptive
+    execution (a runtime broadcast when the parent is small, skew splitting
+    of oversized partitions otherwise).
     """
     refs = list(references)
-    hot = {c: top_keys(child, c, hot_keys) if hot_keys > 0 else None for c, _, _ in refs}
+    wanted = None if salted is None else set(salted)
+    hot = {
+        c: top_keys(child, c, hot_keys) if hot_keys > 0 and (wanted is None or c in wanted) else None
+        for c, _, _ in refs
+    }
     out = child
     for child_col, parent, parent_col in refs:
         out = semi_join_salted(out, child_col, parent.select(parent_col), hot[child_col], salt_by=salt_by)
