@@ -7,9 +7,10 @@
   as catalog views.
 * ``bucketed_fact_layout``: rewrite the cleaned tables bucketed on their join keys.
 
-Writes always go to a staging table first and replace the target whole, so a
-failed or stopped run leaves the published tables as they were and a rerun
-ends as if the run had happened once.
+Writes always go to a staging table first, which is swapped in by a catalog
+rename once it is complete (no second copy of the data), so a failed or
+stopped run leaves the published tables as they were and a rerun ends as if
+the run had happened once.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from careledger.plans.warehouse import ANALYTICS_ORDER, REPORTING_DATE, Analytic
 from careledger.schemas import RAW_LOAD_ORDER
 from careledger.sources.csv import export_paths, read_export
 from careledger.sources.raw import RawTables, read_raw_catalog
-from careledger.sources.storage import bucketed_layout, create_layer, publish_view, replace_table
+from careledger.sources.storage import bucketed_layout, create_layer, publish_view, replace_table, swap_in
 
 
 @dataclass(frozen=True)
@@ -34,33 +35,32 @@ class Layers:
 
     raw: str = "careledger_raw"
     analytics: str = "careledger_analytics"
-    staging: str = "careledger_staging"
 
 
 def load_raw_layer(spark: SparkSession, csv_dir: str, layers: Layers = Layers()) -> DataFrame:
     """Loads the six exports of ``csv_dir`` into the raw layer, parents first.
 
-    Each export is parsed whole into a staging table before its raw table is
-    replaced, so a malformed file fails the load and leaves its raw table as it
-    was. Returns ``table_name, rows`` with the rows written per table.
+    Each export is parsed whole into a staged table before it is swapped in
+    as the raw table, so a malformed file fails the load and leaves its raw
+    table as it was. Returns ``table_name, rows`` with the rows written per table.
     """
     create_layer(spark, layers.raw)
-    create_layer(spark, layers.staging)
     paths = export_paths(csv_dir)
     counts = []
     for table in RAW_LOAD_ORDER:
-        staged = f"{layers.staging}.raw_{table}"
+        staged = f"{layers.raw}.staged_{table}"
         replace_table(read_export(spark, paths[table], table), staged)
-        replace_table(spark.table(staged), f"{layers.raw}.{table}")
+        swap_in(spark, staged, f"{layers.raw}.{table}")
         counts.append((table, spark.table(f"{layers.raw}.{table}").count()))
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
 def _stage_analytics(spark: SparkSession, analytics: AnalyticsTables, layers: Layers) -> AnalyticsTables:
-    create_layer(spark, layers.staging)
+    """Writes the analytics tables as staged tables inside the analytics database."""
+    create_layer(spark, layers.analytics)
     for name, df in analytics.items():
-        replace_table(df, f"{layers.staging}.{name}")
-    return AnalyticsTables(**{n: spark.table(f"{layers.staging}.{n}") for n in ANALYTICS_ORDER})
+        replace_table(df, f"{layers.analytics}.staged_{name}")
+    return AnalyticsTables(**{n: spark.table(f"{layers.analytics}.staged_{n}") for n in ANALYTICS_ORDER})
 
 
 REPORT_VIEWS = {
@@ -112,28 +112,30 @@ def refresh_warehouse(
     """Full rebuild: load raw, check it, clean into staging, check again, publish if clean.
 
     The raw report is kept as ``<raw>.integrity_report``; raw rows are never
-    altered by cleaning. The analytics tables and the four report views are
-    replaced only when the analytics report has no violation; otherwise the
-    published state stays as it was. Returns ``table_name, rows, status`` with
+    altered by cleaning. The analytics tables are built as staged tables and
+    checked there; only when the analytics report has no violation are they
+    swapped in (a catalog rename, no copy) and the four report views
+    republished; otherwise the published state stays as it was and the staged
+    tables are left for inspection. Returns ``table_name, rows, status`` with
     the rows built in this run and ``published`` or ``blocked``.
     """
     load_raw_layer(spark, csv_dir, layers)
     raw: RawTables = read_raw_catalog(spark, layers.raw)
     replace_table(audit.raw_integrity_report(raw), f"{layers.raw}.integrity_report")
     staged = _stage_analytics(spark, build_analytics(raw, as_of), layers)
-    report_table = f"{layers.staging}.analytics_integrity_report"
+    report_table = f"{layers.analytics}.staged_integrity_report"
     replace_table(audit.analytics_integrity_report(staged), report_table)
     total = (
         spark.table(report_table).where(F.col("rule") == "total").agg(F.sum("violations")).first()[0] or 0
     )
     status = "published" if total == 0 else "blocked"
+    rows = [(n, spark.table(f"{layers.analytics}.staged_{n}").count(), status) for n in ANALYTICS_ORDER]
     if status == "published":
-        create_layer(spark, layers.analytics)
         for name in ANALYTICS_ORDER:
-            replace_table(spark.table(f"{layers.staging}.{name}"), f"{layers.analytics}.{name}")
+            swap_in(spark, f"{layers.analytics}.staged_{name}", f"{layers.analytics}.{name}")
+        swap_in(spark, report_table, f"{layers.analytics}.integrity_report")
         published = AnalyticsTables(**{n: spark.table(f"{layers.analytics}.{n}") for n in ANALYTICS_ORDER})
         publish_reports(spark, published, layers.analytics)
-    rows = [(n, spark.table(f"{layers.staging}.{n}").count(), status) for n in ANALYTICS_ORDER]
     return spark.createDataFrame(rows, "table_name string, rows bigint, status string")
 
 

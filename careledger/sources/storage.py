@@ -25,6 +25,17 @@ def replace_table(df: DataFrame, table: str) -> None:
     df.write.mode("overwrite").format("parquet").saveAsTable(table)
 
 
+def swap_in(spark: SparkSession, staged: str, target: str) -> None:
+    """Makes the fully written table ``staged`` the new ``target`` without copying data.
+
+    Both must be in the same database. Dropping the old table and renaming the
+    staged one are catalog operations; a run stopped between them leaves no
+    ``target`` until the rerun swaps it in again.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS {target}")
+    spark.sql(f"ALTER TABLE {staged} RENAME TO {target}")
+
+
 def insert_select(df: DataFrame, table: str) -> None:
     """Appends ``df`` to an existing table, binding columns by position."""
     df.write.insertInto(table)

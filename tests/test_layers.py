@@ -44,7 +44,7 @@ def test_load_raw_layer_round_trip(spark, tmp_path):
     exports = str(tmp_path / "exports")
     for table, path in export_paths(exports).items():
         write_export(raw.table(table), path)
-    layers = Layers(raw="t_raw", staging="t_staging")
+    layers = Layers(raw="t_raw")
     counts = {r.table_name: r.rows for r in load_raw_layer(spark, exports, layers).collect()}
     for table in RAW_COLUMNS:
         src = raw.table(table)
@@ -67,7 +67,7 @@ def test_refresh_publishes_clean_data_and_keeps_it_when_blocked(spark, tmp_path)
         "patients": PATIENTS, "providers": PROVIDERS, "encounters": ENCOUNTERS,
         "conditions": CONDITIONS, "claims": CLAIMS, "claim_transactions": LINES,
     })
-    layers = Layers(raw="r_raw", analytics="r_analytics", staging="r_staging")
+    layers = Layers(raw="r_raw", analytics="r_analytics")
     clean = _exports_of(spark, golden, str(tmp_path / "clean"))
     first = {r.table_name: (r.rows, r.status) for r in refresh_warehouse(spark, clean, layers=layers).collect()}
     assert first["fact_encounters"] == (5, "published")
