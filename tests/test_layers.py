@@ -113,3 +113,30 @@ def test_bucketed_layout_keeps_rows_and_joins_without_shuffle(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "SortMergeJoin" in plan
     assert "Exchange hashpartitioning" not in plan
+
+
+def test_rerun_after_a_stopped_refresh_ends_as_if_run_once(spark, tmp_path):
+    from careledger.plans import layers as layer_jobs
+    from careledger.plans.warehouse import build_analytics
+    from careledger.sources.raw import read_raw_catalog
+
+    golden = write_raw(spark, str(tmp_path / "golden"), {
+        "patients": PATIENTS, "providers": PROVIDERS, "encounters": ENCOUNTERS,
+        "conditions": CONDITIONS, "claims": CLAIMS, "claim_transactions": LINES,
+    })
+    csv = _exports_of(spark, golden, str(tmp_path / "csv"))
+    once = Layers(raw="once_raw", analytics="once_analytics")
+    want = sorted(map(tuple, refresh_warehouse(spark, csv, layers=once).collect()))
+
+    stopped = Layers(raw="stop_raw", analytics="stop_analytics")
+    # a run that stopped after loading raw and staging half of the analytics tables
+    layer_jobs.load_raw_layer(spark, csv, stopped)
+    partial = build_analytics(read_raw_catalog(spark, stopped.raw))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {stopped.analytics}")
+    partial.dim_patients.write.mode("overwrite").saveAsTable(f"{stopped.analytics}.staged_dim_patients")
+    got = sorted(map(tuple, refresh_warehouse(spark, csv, layers=stopped).collect()))
+    assert got == want
+    for name in ["fact_encounters", "fact_claims", "vw_outstanding_claims"]:
+        a = spark.table(f"{once.analytics}.{name}")
+        b = spark.table(f"{stopped.analytics}.{name}")
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
