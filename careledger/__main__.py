@@ -13,9 +13,8 @@ import argparse
 import inspect
 import sys
 
-from pyspark.sql import SparkSession
-
 from careledger import jobs
+from careledger.session import build_session
 
 
 def _job_names() -> list[str]:
@@ -39,7 +38,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if not args.path:
         parser.error("a folder is required")
-    spark = SparkSession.builder.appName(f"careledger-{args.job}").getOrCreate()
+    spark = build_session(f"careledger-{args.job}")
     if args.job == "refresh":
         from careledger.plans.layers import refresh_warehouse
         from careledger.plans.warehouse import REPORTING_DATE

@@ -97,13 +97,18 @@ def complexity_by_visit_band(
 
 
 def demographic_profile(
-    patient_summary: DataFrame, as_of: _dt.date | str | None = REPORTING_DATE
+    patient_summary: DataFrame,
+    as_of: _dt.date | str | None = REPORTING_DATE,
+    by: Sequence[str] = ("gender", "age_decade"),
 ) -> DataFrame:
-    """Patients, patients with a disorder and mean visits per gender and age decade."""
+    """Patients, patients with a disorder and mean visits per slice (gender and age decade by default).
+
+    ``by`` may name any patient-summary column, ``age_decade`` or ``patient_age``.
+    """
     ages = patient_age(patient_summary, as_of).select(F.col("patient_id").alias("__pid"), "patient_age")
     joined = patient_summary.join(ages, patient_summary["patient_id"] == ages["__pid"], "inner")
     decade = (F.floor(F.col("patient_age") / 10) * 10).cast("int")
-    return joined.groupBy("gender", decade.alias("age_decade")).agg(
+    return joined.withColumn("age_decade", decade).groupBy(*by).agg(
         F.count(F.lit(1)).alias("patients"),
         F.count("all_conditions").alias("with_disorder"),
         F.avg("lifetime_encounter_count").cast("double").alias("avg_visits"),
