@@ -222,6 +222,13 @@ def claim_aging_buckets(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTI
     return revenue.claim_aging_buckets(outstanding_claims(spark, raw_dir, as_of), as_of)
 
 
+def claim_aging_by_payer(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Outstanding claims and balances by age bucket and visit payer."""
+    a = analytics(spark, raw_dir, as_of)
+    outstanding = reports.outstanding_claims(a.fact_claims, a.fact_claim_transactions)
+    return revenue.claim_aging_by_payer(outstanding, a.fact_claims, a.fact_encounters, as_of)
+
+
 def payment_lag(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
     a = analytics(spark, raw_dir, as_of)
     return revenue.payment_lag(a.fact_claims, a.fact_claim_transactions)

@@ -25,14 +25,42 @@ def _due() -> Column:
     return F.sum("total_billed_amount").cast("decimal(22,2)") - F.sum("total_amount_paid").cast("decimal(22,2)")
 
 
+def _age_bucket(age: Column) -> Column:
+    return (
+        F.when(age <= 30, "0-30").when(age <= 60, "31-60").when(age <= 90, "61-90")
+        .when(age <= 180, "91-180").otherwise("181+")
+    )
+
+
 def claim_aging_buckets(outstanding: DataFrame, as_of: _dt.date | str | None = REPORTING_DATE) -> DataFrame:
     """Outstanding claims and balances by days since service: 0-30, 31-60, 61-90, 91-180, 181+."""
     age = F.datediff(as_of_date(as_of), F.col("service_date"))
-    bucket = (
-        F.when(age <= 30, "0-30").when(age <= 60, "31-60").when(age <= 90, "61-90")
-        .when(age <= 180, "91-180").otherwise("181+")
+    return outstanding.groupBy(_age_bucket(age).alias("bucket")).agg(
+        F.count(F.lit(1)).alias("claims"),
+        _sum0("outstanding_balance").alias("outstanding"),
+        _due().alias("due"),
+    )
+
+
+def claim_aging_by_payer(
+    outstanding: DataFrame, fact_claims: DataFrame, fact_encounters: DataFrame,
+    as_of: _dt.date | str | None = REPORTING_DATE,
+) -> DataFrame:
+    """Outstanding claims and balances by age bucket and the visit's payer.
+
+    A claim's payer is the payer of the visit it bills (``appointment_id``);
+    claims without a visit (pharmacy claims) fall under payer ``none``.
+    """
+    visits = fact_encounters.select(F.col("id").alias("__v"), "payer")
+    claims = fact_claims.select(F.col("id").alias("__k"), "appointment_id")
+    with_payer = (
+        outstanding.join(claims, outstanding["claim_id"] == claims["__k"], "inner")
+        .join(visits, F.col("appointment_id") == visits["__v"], "left")
     )
-    return outstanding.groupBy(bucket.alias("bucket")).agg(
+    age = F.datediff(as_of_date(as_of), F.col("service_date"))
+    return with_payer.groupBy(
+        _age_bucket(age).alias("bucket"), F.coalesce(F.col("payer"), F.lit("none")).alias("payer")
+    ).agg(
         F.count(F.lit(1)).alias("claims"),
         _sum0("outstanding_balance").alias("outstanding"),
         _due().alias("due"),
@@ -213,6 +241,16 @@ SELECT CASE WHEN a <= 30 THEN '0-30' WHEN a <= 60 THEN '31-60' WHEN a <= 90 THEN
 FROM (SELECT *, DATE '2024-06-30' - service_date AS a FROM outstanding_claims) GROUP BY 1
 """
 
+CLAIM_AGING_BY_PAYER_SQL = """
+SELECT CASE WHEN a <= 30 THEN '0-30' WHEN a <= 60 THEN '31-60' WHEN a <= 90 THEN '61-90' WHEN a <= 180 THEN '91-180' ELSE '181+' END AS bucket,
+  coalesce(e.payer, 'none') AS payer, count(*) AS claims, CAST(sum(o.outstanding_balance) AS DECIMAL(22,2)) AS outstanding,
+  CAST(sum(o.total_billed_amount) - sum(o.total_amount_paid) AS DECIMAL(23,2)) AS due
+FROM (SELECT *, DATE '2024-06-30' - service_date AS a FROM outstanding_claims) o
+JOIN fact_claims c ON c.id = o.claim_id
+LEFT JOIN fact_encounters e ON e.id = c.appointment_id
+GROUP BY 1, 2
+"""
+
 PAYMENT_LAG_SQL = """
 SELECT c.id AS claim_id, c.service_date, min(t.from_date) AS first_payment_date,
   CAST(min(t.from_date) - c.service_date AS INTEGER) AS lag_days, CAST(sum(t.payments) AS DECIMAL(22,2)) AS paid

@@ -44,6 +44,7 @@ CASES = {
     "organization_workload": (jobs.organization_workload, analytics_sql(utilization.ORGANIZATION_WORKLOAD_SQL)),
     "claim_aging_buckets": (jobs.claim_aging_buckets, on_views(revenue.CLAIM_AGING_BUCKETS_SQL)),
     "payment_lag": (jobs.payment_lag, analytics_sql(revenue.PAYMENT_LAG_SQL)),
+    "claim_aging_by_payer": (jobs.claim_aging_by_payer, on_views(revenue.CLAIM_AGING_BY_PAYER_SQL)),
     "claim_current_balance": (jobs.claim_current_balance, revenue.CLAIM_CURRENT_BALANCE_SQL),
     "claim_balance_reconciliation": (jobs.claim_balance_reconciliation, revenue.CLAIM_BALANCE_RECONCILIATION_SQL),
     "transfer_mismatches": (jobs.transfer_mismatches, revenue.TRANSFER_MISMATCHES_SQL),
