@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as _dt
 import sys
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd

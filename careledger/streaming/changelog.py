@@ -96,9 +96,3 @@ class ChangelogTable:
         self.upsert(self.current(), version)
         self.spark.createDataFrame([(version,)], f"{VERSION} long").write.mode("append").parquet(self.compactions)
 
-
-def latest_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
-    """One row per key: the one with the greatest ``order`` value."""
-    values = [c for c in rows.columns if c not in key]
-    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*[F.col(c) for c in values]), F.col(order)).alias("__row"))
-    return latest.select(*key, *[F.col(f"__row.{c}").alias(c) for c in values])

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import os
-
 import pytest
-from pyspark.sql import functions as F
 
 from careledger import jobs
 from careledger.plans.layers import Layers, bucketed_fact_layout, load_raw_layer, refresh_warehouse
