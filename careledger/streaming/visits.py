@@ -6,9 +6,13 @@
   threshold-th visit in that order, so late visits that arrive out of order
   move it to the right place and the final alert does not depend on arrival
   order. The state per patient is bounded by the threshold.
-* ``stream_daily_visit_counts``: each (provider, day) keeps the distinct visit
-  ids and patients it has seen; a late visit updates its own day. Repeats of
-  a visit share its provider and day, so no global deduplication is needed.
+* ``stream_daily_visit_counts``: each (provider, day, part) keeps the distinct
+  visit ids and patients it has seen, where the part is a hash of the patient;
+  a late visit updates its own day. Repeats of a visit share its provider, day
+  and patient, so no global deduplication is needed, and because each patient
+  (with all their visits) falls in exactly one part, a day's visits and
+  patients are the sums over its parts. Splitting by part keeps every state
+  row small even for the busiest provider.
 
 Both emit changed keys in update mode and upsert them into a changelog table.
 """
@@ -31,6 +35,8 @@ from careledger.streaming.changelog import ChangelogTable
 
 ALERT_SCHEMA = "patient_id string, visits bigint, reached_at timestamp, reached_by string"
 DAILY_SCHEMA = "provider string, visit_day date, visits bigint, patients bigint"
+DAILY_PART_SCHEMA = "provider string, visit_day date, part int, visits bigint, patients bigint"
+DAILY_PARTS = 16
 
 
 def _alert_state_fn(threshold: int):
@@ -100,27 +106,41 @@ def _daily_state_fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
         patients.update(p for p in pdf["patient"].tolist() if p is not None)
     state.update((sorted(ids), sorted(patients)))
     yield pd.DataFrame(
-        {"provider": [key[0]], "visit_day": [key[1]], "visits": [len(ids)], "patients": [len(patients)]}
+        {"provider": [key[0]], "visit_day": [key[1]], "part": [key[2]], "visits": [len(ids)], "patients": [len(patients)]}
     )
 
 
-def daily_visit_counts(visits: DataFrame) -> DataFrame:
-    """Distinct visits and patients per (provider, day of start); stream or batch."""
+def daily_visit_counts(visits: DataFrame, parts: int = DAILY_PARTS) -> DataFrame:
+    """Distinct visits and patients per (provider, day of start, patient hash part); stream or batch."""
     ship(sys.modules[__name__])
-    keyed = visits.select("provider", cast_date("start").alias("visit_day"), "id", "patient")
-    return keyed.groupBy("provider", "visit_day").applyInPandasWithState(
+    keyed = visits.select(
+        "provider", cast_date("start").alias("visit_day"),
+        F.pmod(F.xxhash64("patient"), F.lit(parts)).cast("int").alias("part"), "id", "patient",
+    )
+    return keyed.groupBy("provider", "visit_day", "part").applyInPandasWithState(
         _daily_state_fn,
-        "provider string, visit_day date, visits long, patients long",
+        "provider string, visit_day date, part int, visits long, patients long",
         "ids array<string>, patients array<string>",
         "update",
         GroupStateTimeout.NoTimeout,
     )
 
 
+def daily_totals(parts: DataFrame) -> DataFrame:
+    """Folds per-part daily counts into one row per (provider, day)."""
+    return parts.groupBy("provider", "visit_day").agg(
+        F.sum("visits").cast("long").alias("visits"), F.sum("patients").cast("long").alias("patients")
+    )
+
+
 def stream_daily_visit_counts(
     visits: DataFrame, target: ChangelogTable, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Starts the per-provider daily counts stream, upserting changed days into ``target``."""
+    """Starts the per-provider daily counts stream, upserting changed (day, part) rows into ``target``.
+
+    ``target`` is keyed by provider, visit_day and part; ``daily_totals`` of its
+    current rows gives the counts per provider and day.
+    """
     def upsert(batch: DataFrame, batch_id: int) -> None:
         target.upsert(batch, batch_id)
 

@@ -93,7 +93,7 @@ def test_daily_counts_match_batch(spark, tmp_path):
     enc = read_raw(spark, raw).encounters
     src, work = str(tmp_path / "src"), str(tmp_path / "work")
     enc.withColumn("__p", F.monotonically_increasing_id()).repartitionByRange(4, "__p").drop("__p").write.parquet(src)
-    target = ChangelogTable(spark, os.path.join(work, "table"), ["provider", "visit_day"])
+    target = ChangelogTable(spark, os.path.join(work, "table"), ["provider", "visit_day", "part"])
     visits.stream_daily_visit_counts(
         read_raw_stream(spark, src, "encounters", 1), target, os.path.join(work, "ckpt")
     ).awaitTermination()
@@ -104,7 +104,7 @@ def test_daily_counts_match_batch(spark, tmp_path):
     def key(r):
         return (r[0] or "", r[1])
 
-    got = sorted(map(tuple, target.current(visits.DAILY_SCHEMA).collect()), key=key)
+    got = sorted(map(tuple, visits.daily_totals(target.current(visits.DAILY_PART_SCHEMA)).collect()), key=key)
     assert got == sorted(map(tuple, want.collect()), key=key)
 
 
