@@ -33,26 +33,32 @@ def analytics(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -
 
 
 def build_dim_patients(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Typed patient dimension; people with a missing or future birth date are dropped."""
     return analytics(spark, raw_dir, as_of).dim_patients
 
 
 def build_dim_providers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Typed provider dimension."""
     return analytics(spark, raw_dir).dim_providers
 
 
 def build_fact_encounters(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Typed visits whose patient and provider survived cleaning."""
     return analytics(spark, raw_dir, as_of).fact_encounters
 
 
 def build_fact_conditions(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Distinct diagnosis rows whose patient and visit survived cleaning."""
     return analytics(spark, raw_dir, as_of).fact_conditions
 
 
 def build_fact_claim_transactions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Typed ledger lines, every line kept."""
     return analytics(spark, raw_dir).fact_claim_transactions
 
 
 def build_fact_claims(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Typed claims whose patient and billing provider survived cleaning."""
     return analytics(spark, raw_dir, as_of).fact_claims
 
 
@@ -60,21 +66,25 @@ def build_fact_claims(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING
 
 
 def patient_summary(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """One row per cleaned patient with name, demographics, disorders and lifetime visits."""
     a = analytics(spark, raw_dir, as_of)
     return reports.patient_summary(a.dim_patients, a.fact_encounters, a.fact_conditions)
 
 
 def patient_clinical_risk(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Patients with conditions ranked by condition rows, highest first."""
     a = analytics(spark, raw_dir, as_of)
     return reports.patient_clinical_risk(a.fact_conditions, a.dim_patients)
 
 
 def outstanding_claims(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Per claim, billed, paid, adjusted and outstanding sums; claims still above zero."""
     a = analytics(spark, raw_dir, as_of)
     return reports.outstanding_claims(a.fact_claims, a.fact_claim_transactions)
 
 
 def provider_visits(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Visits per provider with title-cased name and city, busiest first."""
     a = analytics(spark, raw_dir, as_of)
     return reports.provider_visits(a.fact_encounters, a.dim_providers)
 
@@ -83,18 +93,22 @@ def provider_visits(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_D
 
 
 def patient_age(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Each summarised patient's age in calendar years at the run date."""
     return measures.patient_age(patient_summary(spark, raw_dir, as_of), as_of)
 
 
 def due_balance(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Billed minus paid over the outstanding claims."""
     return measures.due_balance(outstanding_claims(spark, raw_dir, as_of))
 
 
 def collection_rate(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Paid over billed over the outstanding claims."""
     return measures.collection_rate(outstanding_claims(spark, raw_dir, as_of))
 
 
 def sliced_revenue_totals(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Due balance and collection rate per service year, with a total row."""
     return measures.sliced_revenue_totals(outstanding_claims(spark, raw_dir, as_of))
 
 
@@ -102,22 +116,27 @@ def sliced_revenue_totals(spark: SparkSession, raw_dir: str, as_of: AsOf = REPOR
 
 
 def top_debtors(spark: SparkSession, raw_dir: str, k: int = 10, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """The patients who owe most, with their share of everything owed."""
     return insights.top_debtors(outstanding_claims(spark, raw_dir, as_of), k)
 
 
 def workload_imbalance(spark: SparkSession, raw_dir: str, factor: float = 2.0, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Each provider's visits against the median provider."""
     return insights.workload_imbalance(provider_visits(spark, raw_dir, as_of), factor)
 
 
 def facility_workload(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Providers and visits per facility location."""
     return insights.facility_workload(provider_visits(spark, raw_dir, as_of))
 
 
 def super_utilizers(spark: SparkSession, raw_dir: str, min_visits: int = 600, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Patients whose lifetime visits reach a threshold."""
     return insights.super_utilizers(patient_summary(spark, raw_dir, as_of), min_visits)
 
 
 def complexity_by_visit_band(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Mean condition rows and visits per lifetime-visit band."""
     a = analytics(spark, raw_dir, as_of)
     summary = reports.patient_summary(a.dim_patients, a.fact_encounters, a.fact_conditions)
     risk = reports.patient_clinical_risk(a.fact_conditions, a.dim_patients, sort=False)
@@ -125,15 +144,18 @@ def complexity_by_visit_band(spark: SparkSession, raw_dir: str, as_of: AsOf = RE
 
 
 def demographic_profile(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Patients, disorder prevalence and mean visits by gender and age decade."""
     return insights.demographic_profile(patient_summary(spark, raw_dir, as_of), as_of)
 
 
 def cohort_totals(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Size of the clinical risk cohort."""
     a = analytics(spark, raw_dir, as_of)
     return insights.cohort_totals(reports.patient_clinical_risk(a.fact_conditions, a.dim_patients, sort=False))
 
 
 def collection_trend(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Due balance and collection rate per service month."""
     return insights.collection_trend(outstanding_claims(spark, raw_dir, as_of))
 
 
@@ -141,31 +163,38 @@ def collection_trend(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_
 
 
 def condition_prevalence(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Records, patients and prevalence per condition code."""
     a = analytics(spark, raw_dir, as_of)
     return clinical.condition_prevalence(a.fact_conditions, a.dim_patients)
 
 
 def multimorbidity_patients(spark: SparkSession, raw_dir: str, k: int = 2, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Patients with several distinct disorders active on the run date."""
     return clinical.multimorbidity_patients(analytics(spark, raw_dir, as_of).fact_conditions, as_of, k)
 
 
 def active_conditions_as_of(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Conditions active on the run date per patient and code."""
     return clinical.active_conditions_as_of(analytics(spark, raw_dir, as_of).fact_conditions, as_of)
 
 
 def condition_duration_stats(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Closed and open rows, mean and longest duration per condition code."""
     return clinical.condition_duration_stats(analytics(spark, raw_dir, as_of).fact_conditions)
 
 
 def readmissions_30d(spark: SparkSession, raw_dir: str, window_days: int = 30, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Each inpatient stay's next stay and whether it came within the window."""
     return clinical.readmissions_30d(analytics(spark, raw_dir, as_of).fact_encounters, window_days)
 
 
 def care_episodes(spark: SparkSession, raw_dir: str, gap_days: int = 30, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Each patient's visits grouped into episodes split by long gaps."""
     return clinical.care_episodes(analytics(spark, raw_dir, as_of).fact_encounters, gap_days)
 
 
 def patient_event_timeline(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Visits, diagnoses and claims as one event list per patient."""
     a = analytics(spark, raw_dir, as_of)
     return clinical.patient_event_timeline(a.fact_encounters, a.fact_conditions, a.fact_claims)
 
@@ -174,44 +203,54 @@ def patient_event_timeline(spark: SparkSession, raw_dir: str, as_of: AsOf = REPO
 
 
 def visit_frequency_trend(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Monthly visits, distinct patients and first-time patients."""
     return utilization.visit_frequency_trend(analytics(spark, raw_dir, as_of).fact_encounters)
 
 
 def patient_cohort_retention(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Share of each first-visit-month cohort returning in later months."""
     return utilization.patient_cohort_retention(analytics(spark, raw_dir, as_of).fact_encounters)
 
 
 def geographic_utilization(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Patients and visits per state and county."""
     a = analytics(spark, raw_dir, as_of)
     return utilization.geographic_utilization(a.dim_patients, a.fact_encounters)
 
 
 def out_of_pocket_by_patient(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Per patient, visit cost, payer coverage and the uncovered remainder."""
     return utilization.out_of_pocket_by_patient(analytics(spark, raw_dir, as_of).fact_encounters)
 
 
 def provider_patient_panel(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Visits and exact distinct patients per provider."""
     return utilization.provider_patient_panel(analytics(spark, raw_dir, as_of).fact_encounters)
 
 
 def approx_distinct_patients_per_provider(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Visits and a HyperLogLog estimate of distinct patients per provider."""
     return utilization.approx_distinct_patients_per_provider(analytics(spark, raw_dir, as_of).fact_encounters)
 
 
 def payer_mix(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Visits, patients, cost and coverage per payer."""
     return utilization.payer_mix(analytics(spark, raw_dir, as_of).fact_encounters)
 
 
 def encounter_class_mix(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Visits and cost per encounter class and year."""
     return utilization.encounter_class_mix(analytics(spark, raw_dir, as_of).fact_encounters)
 
 
 def speciality_workload(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Providers, visits and patients per cleaned speciality."""
     a = analytics(spark, raw_dir, as_of)
     return utilization.speciality_workload(a.fact_encounters, a.dim_providers)
 
 
 def organization_workload(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Visits, providers, patients and cost per organization."""
     return utilization.organization_workload(analytics(spark, raw_dir, as_of).fact_encounters)
 
 
@@ -219,6 +258,7 @@ def organization_workload(spark: SparkSession, raw_dir: str, as_of: AsOf = REPOR
 
 
 def claim_aging_buckets(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Outstanding claims and balances by days since service."""
     return revenue.claim_aging_buckets(outstanding_claims(spark, raw_dir, as_of), as_of)
 
 
@@ -230,40 +270,49 @@ def claim_aging_by_payer(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORT
 
 
 def payment_lag(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Days from service to the first payment of each paid claim."""
     a = analytics(spark, raw_dir, as_of)
     return revenue.payment_lag(a.fact_claims, a.fact_claim_transactions)
 
 
 def claim_current_balance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each claim's balance from every charge's latest ledger line."""
     return revenue.claim_current_balance(read_raw(spark, raw_dir).claim_transactions)
 
 
 def claim_balance_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each claim's current balance against charges minus payments and adjustments."""
     return revenue.claim_balance_reconciliation(read_raw(spark, raw_dir).claim_transactions)
 
 
 def transfer_mismatches(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Charges whose transfers out and in do not match."""
     return revenue.transfer_mismatches(read_raw(spark, raw_dir).claim_transactions)
 
 
 def payment_method_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Payment lines and money received per payment method."""
     return revenue.payment_method_mix(analytics(spark, raw_dir).fact_claim_transactions)
 
 
 def provider_revenue(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Claims, billed, collected and outstanding money per billing provider."""
     a = analytics(spark, raw_dir, as_of)
     return revenue.provider_revenue(a.fact_claims, a.fact_claim_transactions)
 
 
 def procedure_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Charge lines, units and billed money per procedure code."""
     return revenue.procedure_revenue(analytics(spark, raw_dir).fact_claim_transactions)
 
 
 def claim_diagnosis_counts(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Mentions, claims and primary mentions per diagnosis code."""
     return revenue.claim_diagnosis_counts(analytics(spark, raw_dir, as_of).fact_claims)
 
 
 def insurance_mix(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Claims, uninsured and dually insured claims per service year."""
     return revenue.insurance_mix(analytics(spark, raw_dir, as_of).fact_claims)
 
 
@@ -271,6 +320,7 @@ def insurance_mix(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DAT
 
 
 def raw_integrity_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The 29 raw-layer rules with their violation counts."""
     return audit.raw_integrity_report(read_raw(spark, raw_dir))
 
 
@@ -281,30 +331,37 @@ def analytics_integrity_report(spark: SparkSession, raw_dir: str, as_of: AsOf =
 
 
 def primary_key_violations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every duplicated or incomplete raw primary key."""
     return audit.primary_key_violations(read_raw(spark, raw_dir))
 
 
 def required_field_nulls(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """NULL counts of the required raw columns."""
     return audit.required_field_nulls(read_raw(spark, raw_dir))
 
 
 def castability_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per cast column, the text values the typed load would reject."""
     return audit.castability_report(read_raw(spark, raw_dir))
 
 
 def duplicate_row_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Whole-row repeats per raw table."""
     return audit.duplicate_row_report(read_raw(spark, raw_dir))
 
 
 def cleaning_drop_audit(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Every raw row that did not reach the analytics layer, by first reason."""
     return audit.cleaning_drop_audit(read_raw(spark, raw_dir), as_of)
 
 
 def duplicate_patient_candidates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Pairs of patient ids that look like the same person."""
     return audit.duplicate_patient_candidates(read_raw(spark, raw_dir).patients)
 
 
 def encounter_date_anomalies(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Visits dated before birth, after death, after the run date, or ending before they start."""
     raw = read_raw(spark, raw_dir)
     return audit.encounter_date_anomalies(raw.encounters, raw.patients, as_of)
 
@@ -355,16 +412,19 @@ def frequent_patients(spark: SparkSession, raw_dir: str, share: float = 0.01) ->
 
 
 def provider_referral_components(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Referral networks: connected components of the referral graph."""
     return network.provider_referral_components(analytics(spark, raw_dir, as_of).fact_claims)
 
 
 def provider_referral_rank(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Referral PageRank of each provider, with incoming referrals."""
     return network.provider_referral_rank(analytics(spark, raw_dir, as_of).fact_claims)
 
 
 def shared_patient_provider_pairs(
     spark: SparkSession, raw_dir: str, min_shared: int = 5, as_of: AsOf = REPORTING_DATE
 ) -> DataFrame:
+    """Provider pairs sharing many patients, with Jaccard similarity."""
     return network.shared_patient_provider_pairs(analytics(spark, raw_dir, as_of).fact_encounters, min_shared)
 
 
