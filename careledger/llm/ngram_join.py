@@ -21,6 +21,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,12 +57,11 @@ def link_near_duplicates(docs: DataFrame, words: int = 4, min_percent: int = 85)
     sets = materialize(
         texts.mapInArrow(
             partial(_prefixes, words=words, percent=min_percent, frequent=frequent),
-            "doc_id long, text_key long, set long, n int, rare array<long>, hashed array<long>, "
+            "doc_id long, text_key long, set long, n int, tokens array<long>, rare array<int>, hashed array<int>, "
             "rare_end long, hashed_end long",
         )
     )
-    classes = materialize(sets.where("rare is not null").dropDuplicates(["set"]).drop("doc_id", "text_key"))
-    members = label_components(_links(texts, classes, words, min_percent)).toDF("set", "component")
+    members = label_components(_links(texts, sets, words, min_percent)).toDF("set", "component")
     grouped = sets.select("doc_id", "text_key", "set", "n").join(members, "set", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "set"))
     smallest = grouped.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -131,12 +132,12 @@ def _smallest(one: np.ndarray, order: np.ndarray, count: int) -> tuple[np.ndarra
 def _prefixes(batches: Iterator[pa.RecordBatch], words: int, percent: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Each document's set, with its prefixes where the task has not met an equal set."""
     seen: set[int] = set()
-    names = ("set", "n", "rare", "hashed", "rare_end", "hashed_end")
+    names = ("set", "n", "tokens", "rare", "hashed", "rare_end", "hashed_end")
     for batch in batches:
         rows: dict[str, list] = {name: [] for name in names}
         for one in _shingle_sets(batch["text"], words):
             n, key = len(one), int(_set_id(one).view(np.int64))
-            rare = hashed = None
+            tokens = rare = hashed = None
             rare_end = hashed_end = 0
             if n and key not in seen:
                 seen.add(key)
@@ -145,19 +146,21 @@ def _prefixes(batches: Iterator[pa.RecordBatch], words: int, percent: int, frequ
                 common = np.zeros(n, np.uint64)
                 if len(frequent):
                     common = (frequent[np.minimum(np.searchsorted(frequent, one), len(frequent) - 1)] == one).astype(np.uint64)
-                rare, rare_end = _smallest(one, (one >> np.uint64(1)) | (common << np.uint64(63)), length)
+                tokens, rare_end = _smallest(one, (one >> np.uint64(1)) | (common << np.uint64(63)), length)
                 hashed, hashed_end = _smallest(one, scrambled, length)
-            for name, value in zip(names, (key, n, rare, hashed, rare_end, hashed_end)):
+                # 32 bits of a token do for counting common ones: chance matches only add candidates.
+                rare, hashed = tokens.astype(np.int32), hashed.astype(np.int32)
+            for name, value in zip(names, (key, n, tokens, rare, hashed, rare_end, hashed_end)):
                 rows[name].append(value)
-        lists = pa.list_(pa.int64())
         yield pa.record_batch(
             [
                 batch["doc_id"],
                 batch["text_key"],
                 pa.array(rows["set"], pa.int64()),
                 pa.array(rows["n"], pa.int32()),
-                pa.array(rows["rare"], lists),
-                pa.array(rows["hashed"], lists),
+                pa.array(rows["tokens"], pa.list_(pa.int64())),
+                pa.array(rows["rare"], pa.list_(pa.int32())),
+                pa.array(rows["hashed"], pa.list_(pa.int32())),
                 pa.array(rows["rare_end"], pa.int64()),
                 pa.array(rows["hashed_end"], pa.int64()),
             ],
@@ -165,14 +168,23 @@ def _prefixes(batches: Iterator[pa.RecordBatch], words: int, percent: int, frequ
         )
 
 
-def _links(texts: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
-    """``src, dst``: links enough to join every component of classes."""
-    tokens = classes.select("set", "n", F.explode("rare").alias("token"))
-    # Of the classes that share a token, the one with the smallest id is the centre.
-    shared = tokens.groupBy("token").agg(F.count("*").alias("held"), F.min("set").alias("centre")).where("held > 1")
-    met = materialize(tokens.join(shared.drop("held"), "token"))
+def _links(texts: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+    """``src, dst``: links enough to join every component of sets."""
+    firsts = sets.where("tokens is not null")
+    # Of the sets that share a token, the one with the smallest id is the centre.
+    shared = materialize(
+        firsts.select("set", F.explode("tokens").alias("token"))
+        .groupBy("token")
+        .agg(F.min("set").alias("centre"), F.max("set").alias("last"))
+        .where("centre <> last")
+        .drop("last")
+    )
+    held = firsts.select("set", "n", "tokens").mapInArrow(
+        partial(_marked_tokens, marks=_bit_map(shared.select("token"))), "set long, n int, token long"
+    )
+    met = materialize(held.join(shared, "token").distinct())
+    prefixes = firsts.select("set", "n", "rare", "hashed", "rare_end", "hashed_end").dropDuplicates(["set"])
     spokes = met.where("set <> centre").select("centre", "set").distinct()
-    prefixes = classes.select("set", "n", "rare", "hashed", "rare_end", "hashed_end")
     # Members that resemble the centre are near copies of one text: they are compared in tasks.
     spokes = materialize(
         _with_prefixes(spokes.select(F.col("centre").alias("a"), F.col("set").alias("b")), prefixes).select(
@@ -225,36 +237,52 @@ def _can_link(order: str, percent: int) -> F.Column:
     return (common > 0) & ((common + room) * (100 + percent) >= (F.col("a.n") + F.col("b.n")) * percent)
 
 
-def _full_sets(texts: DataFrame, asked: DataFrame, words: int) -> DataFrame:
-    """``set, shingles`` (binary, sorted 64-bit hashes) of the classes in ``asked``.
+def _bit_map(values: DataFrame) -> Broadcast:
+    """A bit map of fixed size that marks the leading bits of 64-bit hashes.
 
-    A bit map of fixed size tells the tasks which sets may be asked for, so the
-    others never leave the scan; the join then drops its false hits.
+    It lets tasks leave out rows that no join will want; the join that follows
+    drops the false hits.
     """
-    at = F.shiftrightunsigned("set", 64 - FILTER_BITS).alias("at")
-    bits = asked.select(at).selectExpr("at >> 5 AS cell", "shiftleft(1L, CAST(at & 31 AS INT)) AS mark")
+    at = F.shiftrightunsigned(F.col(values.columns[0]), 64 - FILTER_BITS).alias("at")
+    bits = values.select(at).selectExpr("at >> 5 AS cell", "shiftleft(1L, CAST(at & 31 AS INT)) AS mark")
     cells = bits.groupBy("cell").agg(F.bit_or("mark").alias("marks")).toArrow()
     marks = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
     marks[cells["cell"].to_numpy()] = cells["marks"].to_numpy().astype(np.uint32)
-    spark = texts.sparkSession
+    return values.sparkSession.sparkContext.broadcast(marks)
+
+
+def _is_marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    at = hashes.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+    return (marks[at >> np.uint64(5)] >> (at & np.uint64(31)).astype(np.uint32)) & np.uint32(1) == 1
+
+
+def _marked_tokens(batches: Iterator[pa.RecordBatch], marks: Broadcast) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        token = batch["tokens"].flatten().to_numpy()
+        owner = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["tokens"]).to_numpy(zero_copy_only=False))
+        kept = _is_marked(marks.value, token)
+        rows = pa.array(owner[kept])
+        yield pa.record_batch([batch["set"].take(rows), batch["n"].take(rows), pa.array(token[kept])], names=["set", "n", "token"])
+
+
+def _full_sets(texts: DataFrame, asked: DataFrame, words: int) -> DataFrame:
+    """``set, shingles`` (binary, sorted 64-bit hashes) of the sets in ``asked``."""
     found = texts.select("text").mapInArrow(
-        partial(_asked_sets, words=words, marks=spark.sparkContext.broadcast(marks)), "set long, shingles binary"
+        partial(_marked_sets, words=words, marks=_bit_map(asked)), "set long, shingles binary"
     )
     return found.join(asked, "set", "left_semi").dropDuplicates(["set"])
 
 
-def _asked_sets(batches: Iterator[pa.RecordBatch], words: int, marks) -> Iterator[pa.RecordBatch]:
-    asked, seen = marks.value, set()
+def _marked_sets(batches: Iterator[pa.RecordBatch], words: int, marks: Broadcast) -> Iterator[pa.RecordBatch]:
+    seen: set[int] = set()
     for batch in batches:
-        ids, sets = [], []
-        for one in _shingle_sets(batch["text"], words):
-            key = int(_set_id(one))
-            at = key >> (64 - FILTER_BITS)
-            if len(one) and int(asked[at >> 5]) >> (at & 31) & 1 and key not in seen:
-                seen.add(key)
-                ids.append(key)
-                sets.append(one.tobytes())
-        yield pa.record_batch({"set": np.array(ids, np.uint64).view(np.int64), "shingles": pa.array(sets, pa.binary())})
+        sets = list(_shingle_sets(batch["text"], words))
+        ids = np.array([_set_id(one) for one in sets], np.uint64)
+        kept = [i for i in np.flatnonzero(_is_marked(marks.value, ids)).tolist() if len(sets[i])]
+        kept = [i for i in kept if ids[i] not in seen and not seen.add(ids[i])]
+        yield pa.record_batch(
+            {"set": ids[kept].view(np.int64), "shingles": pa.array([sets[i].tobytes() for i in kept], pa.binary())}
+        )
 
 
 def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
