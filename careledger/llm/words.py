@@ -88,10 +88,17 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
 
 def hash_words(texts: pa.Array) -> Words:
     """The word hashes of a slice of texts."""
+    _, _, first, hashes = word_spans(texts)
+    return Words(first, hashes)
+
+
+def word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all words in the texts' joined bytes, each text's first word, and the hashes."""
     offsets, data = text_buffers(texts)
     data, offsets = data[offsets[0] : offsets[-1]], offsets - offsets[0]
     if not len(data):
-        return Words(np.zeros(len(offsets), np.int64), np.zeros(0, np.uint64))
+        none = np.zeros(0, np.int64)
+        return none, none, np.zeros(len(offsets), np.int64), np.zeros(0, np.uint64)
     values = _byte_values()[data]
     inside = np.empty(len(data) + 1, bool)
     inside[-1] = False
@@ -110,7 +117,7 @@ def hash_words(texts: pa.Array) -> Words:
     sums[0] = 0
     np.cumsum(values, out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * down[starts])
-    return Words(np.searchsorted(starts, offsets), hashes)
+    return starts, ends, np.searchsorted(starts, offsets), hashes
 
 
 def hash_shingles(words: Words, size: int, *, short: bool = False) -> Words:
