@@ -18,6 +18,7 @@ def label_components(links: DataFrame) -> DataFrame:
     edges = materialize(
         links.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).where("u <> v").distinct()
     )
+    state = _fingerprint(edges)
     while True:
         both = edges.union(edges.select("v", "u"))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
@@ -25,10 +26,14 @@ def label_components(links: DataFrame) -> DataFrame:
         large = large.distinct()
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("m").alias("v"))
-        turned = materialize(small.where("u <> v").distinct())
-        changed = turned.exceptAll(edges).limit(1).count() or edges.exceptAll(turned).limit(1).count()
-        edges = turned
-        if not changed:
+        edges = materialize(small.where("u <> v").distinct())
+        before, state = state, _fingerprint(edges)
+        if state == before:
             return edges.select(F.col("u").alias("vertex"), F.col("v").alias("component")).union(
                 edges.select("v", "v").distinct()
             )
+
+
+def _fingerprint(edges: DataFrame) -> tuple[int, int | None]:
+    """Their number and a hash of them all: equal tables have equal ones."""
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first())

@@ -37,7 +37,7 @@ MOST_FREQUENT = 250_000
 #: Near copies compared at once in a task.
 BLOCK = 512
 #: Bits of the filter that tells tasks whose sets are asked for.
-FILTER_BITS = 27
+FILTER_BITS = 25
 
 
 def link_near_duplicates(docs: DataFrame, words: int = 4, min_percent: int = 85) -> DataFrame:
