@@ -31,35 +31,56 @@ def analytics(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -
 
 # ---------------------------------------------------------------- table builds
 
+#: The database whose tables the build jobs replace.
+ANALYTICS_DATABASE = "careledger_analytics"
 
-def build_dim_patients(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+
+def _replace(spark: SparkSession, name: str, tables: AnalyticsTables, database: str) -> DataFrame:
+    storage.create_layer(spark, database)
+    storage.replace_table(tables.table(name), f"{database}.{name}")
+    return spark.table(f"{database}.{name}")
+
+
+def build_dim_patients(
+    spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE, database: str = ANALYTICS_DATABASE
+) -> DataFrame:
     """Typed patient dimension; people with a missing or future birth date are dropped."""
-    return analytics(spark, raw_dir, as_of).dim_patients
+    return _replace(spark, "dim_patients", analytics(spark, raw_dir, as_of), database)
 
 
-def build_dim_providers(spark: SparkSession, raw_dir: str) -> DataFrame:
+def build_dim_providers(
+    spark: SparkSession, raw_dir: str, database: str = ANALYTICS_DATABASE
+) -> DataFrame:
     """Typed provider dimension."""
-    return analytics(spark, raw_dir).dim_providers
+    return _replace(spark, "dim_providers", analytics(spark, raw_dir), database)
 
 
-def build_fact_encounters(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+def build_fact_encounters(
+    spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE, database: str = ANALYTICS_DATABASE
+) -> DataFrame:
     """Typed visits whose patient and provider survived cleaning."""
-    return analytics(spark, raw_dir, as_of).fact_encounters
+    return _replace(spark, "fact_encounters", analytics(spark, raw_dir, as_of), database)
 
 
-def build_fact_conditions(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+def build_fact_conditions(
+    spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE, database: str = ANALYTICS_DATABASE
+) -> DataFrame:
     """Distinct diagnosis rows whose patient and visit survived cleaning."""
-    return analytics(spark, raw_dir, as_of).fact_conditions
+    return _replace(spark, "fact_conditions", analytics(spark, raw_dir, as_of), database)
 
 
-def build_fact_claim_transactions(spark: SparkSession, raw_dir: str) -> DataFrame:
+def build_fact_claim_transactions(
+    spark: SparkSession, raw_dir: str, database: str = ANALYTICS_DATABASE
+) -> DataFrame:
     """Typed ledger lines, every line kept."""
-    return analytics(spark, raw_dir).fact_claim_transactions
+    return _replace(spark, "fact_claim_transactions", analytics(spark, raw_dir), database)
 
 
-def build_fact_claims(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+def build_fact_claims(
+    spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE, database: str = ANALYTICS_DATABASE
+) -> DataFrame:
     """Typed claims whose patient and billing provider survived cleaning."""
-    return analytics(spark, raw_dir, as_of).fact_claims
+    return _replace(spark, "fact_claims", analytics(spark, raw_dir, as_of), database)
 
 
 # ---------------------------------------------------------------- report views

@@ -41,8 +41,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         )
         labels = new
         if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")
+    raise RuntimeError(f"components still change after {max_rounds} rounds")
 
 
 def pagerank(
@@ -85,6 +85,6 @@ def pagerank(
         )
         worst = new.agg(F.max(F.abs(F.col("rank") - F.col("__old")) / F.col("rank"))).first()[0]
         ranks = new.drop("__old")
-        if worst is not None and worst < rel_tol:
-            break
-    return ranks.select("vertex", "rank")
+        if worst is None or worst < rel_tol:
+            return ranks.select("vertex", "rank")
+    raise RuntimeError(f"ranks still change after {max_rounds} rounds")

@@ -61,6 +61,8 @@ def heavy_hitters(df: DataFrame, key: str, share: float, eps: float = 0.001) ->
     with fewer than ``(share - eps) * n``, and ``approx_rows`` is within
     ``eps * n`` of the true count (``n`` is the exact row count).
     """
+    if share < eps:
+        raise ValueError(f"share {share} is below eps {eps}: keys would be missed")
     ship(sys.modules[__name__])
     k = math.ceil(2 / eps)
     summaries = df.select(F.col(key).cast("string").alias("key")).mapInPandas(

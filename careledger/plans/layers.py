@@ -7,10 +7,9 @@
   as catalog views.
 * ``bucketed_fact_layout``: rewrite the cleaned tables bucketed on their join keys.
 
-Writes always go to a staging table first, which is swapped in by a catalog
-rename once it is complete (no second copy of the data), so a failed or
-stopped run leaves the published tables as they were and a rerun ends as if
-the run had happened once.
+Writes always go to a fresh folder, to which the table is pointed once it is
+complete, so a failed or stopped write leaves the published tables as they were,
+and a load works from any session, whatever an earlier one left behind.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ from careledger.plans.warehouse import ANALYTICS_ORDER, REPORTING_DATE, Analytic
 from careledger.schemas import RAW_LOAD_ORDER
 from careledger.sources.csv import export_paths, read_export
 from careledger.sources.raw import RawTables, read_raw_catalog
-from careledger.sources.storage import bucketed_layout, create_layer, publish_view, replace_table, swap_in
+from careledger.sources.storage import bucketed_layout, create_layer, point_table, publish_view, replace_table, write_version
 
 
 @dataclass(frozen=True)
@@ -40,29 +39,18 @@ class Layers:
 def load_raw_layer(spark: SparkSession, csv_dir: str, layers: Layers = Layers()) -> DataFrame:
     """Loads the six exports of ``csv_dir`` into the raw layer, parents first.
 
-    Each export is parsed whole into a staged table before it is swapped in
-    as the raw table, so a malformed file fails the load and leaves its raw
-    table as it was. Returns ``table_name, rows`` with the rows written per table.
+    Each export is parsed whole before the raw table is pointed at it, so a
+    malformed file fails the load and leaves its raw table as it was. Returns ``table_name, rows`` with the rows written per table.
     """
     create_layer(spark, layers.raw)
     paths = export_paths(csv_dir)
     counts = []
     for table in RAW_LOAD_ORDER:
-        staged = f"{layers.raw}.staged_{table}"
-        replace_table(read_export(spark, paths[table], table), staged)
-        swap_in(spark, staged, f"{layers.raw}.{table}")
+        replace_table(read_export(spark, paths[table], table), f"{layers.raw}.{table}")
         counts.append((table, spark.table(f"{layers.raw}.{table}").count()))
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
-def _stage_analytics(spark: SparkSession, analytics: AnalyticsTables, layers: Layers) -> AnalyticsTables:
-    """Writes the analytics tables as staged tables inside the analytics database."""
-    create_layer(spark, layers.analytics)
-    for name, df in analytics.items():
-        replace_table(df, f"{layers.analytics}.staged_{name}")
-    return AnalyticsTables(**{n: spark.table(f"{layers.analytics}.staged_{n}") for n in ANALYTICS_ORDER})
-
-
 REPORT_VIEWS = {
     "vw_patient_summary": "patient_summary",
     "vw_patient_clinical_risk": "patient_clinical_risk",
@@ -89,17 +77,24 @@ def publish_reports(spark: SparkSession, a: AnalyticsTables, database: str) -> D
     the view.
     """
     create_layer(spark, database)
-    frames = report_frames(a)
+    return _publish_views(spark, database, _write_reports(a, database))
+
+
+def _write_reports(a: AnalyticsTables, database: str) -> dict[str, str]:
+    return {name: write_version(df, f"{database}.report_{name}") for name, df in report_frames(a).items()}
+
+
+def _publish_views(spark: SparkSession, database: str, folders: dict[str, str]) -> DataFrame:
     counts = []
     for view, report in REPORT_VIEWS.items():
         table = f"{database}.report_{report}"
-        replace_table(frames[report], table)
+        point_table(spark, table, folders[report])
         order = {
             "patient_clinical_risk": " ORDER BY clinical_risk_rank, patient_id",
             "provider_visits": " ORDER BY total_patient_visits DESC, provider_id",
         }.get(report, "")
         publish_view(spark, f"{database}.{view}", f"SELECT * FROM {table}{order}")
-        counts.append((view, spark.table(f"{database}.{view}").count()))
+        counts.append((view, spark.table(table).count()))
     return spark.createDataFrame(counts, "view_name string, rows bigint")
 
 
@@ -109,33 +104,34 @@ def refresh_warehouse(
     as_of: _dt.date | str | None = REPORTING_DATE,
     layers: Layers = Layers(),
 ) -> DataFrame:
-    """Full rebuild: load raw, check it, clean into staging, check again, publish if clean.
+    """Full rebuild: load raw, check it, clean, check again, publish if clean.
 
     The raw report is kept as ``<raw>.integrity_report``; raw rows are never
-    altered by cleaning. The analytics tables are built as staged tables and
-    checked there; only when the analytics report has no violation are they
-    swapped in (a catalog rename, no copy) and the four report views
-    republished; otherwise the published state stays as it was and the staged
-    tables are left for inspection. Returns ``table_name, rows, status`` with
-    the rows built in this run and ``published`` or ``blocked``.
+    altered by cleaning. Analytics tables and reports are written in full
+    before anything is published. Only when the analytics report has no
+    violation are the tables and views pointed at them, which moves no data;
+    otherwise the published state stays as it was. Returns
+    ``table_name, rows, status`` with the rows built in this run and
+    ``published`` or ``blocked``.
     """
     load_raw_layer(spark, csv_dir, layers)
     raw: RawTables = read_raw_catalog(spark, layers.raw)
     replace_table(audit.raw_integrity_report(raw), f"{layers.raw}.integrity_report")
-    staged = _stage_analytics(spark, build_analytics(raw, as_of), layers)
-    report_table = f"{layers.analytics}.staged_integrity_report"
-    replace_table(audit.analytics_integrity_report(staged), report_table)
-    total = (
-        spark.table(report_table).where(F.col("rule") == "total").agg(F.sum("violations")).first()[0] or 0
+    create_layer(spark, layers.analytics)
+    folders = {name: write_version(df, f"{layers.analytics}.{name}") for name, df in build_analytics(raw, as_of).items()}
+    written = AnalyticsTables(**{name: spark.read.parquet(folder) for name, folder in folders.items()})
+    folders["integrity_report"] = write_version(
+        audit.analytics_integrity_report(written), f"{layers.analytics}.integrity_report"
     )
+    report = spark.read.parquet(folders["integrity_report"])
+    total = report.where(F.col("rule") == "total").agg(F.sum("violations")).first()[0] or 0
     status = "published" if total == 0 else "blocked"
-    rows = [(n, spark.table(f"{layers.analytics}.staged_{n}").count(), status) for n in ANALYTICS_ORDER]
     if status == "published":
-        for name in ANALYTICS_ORDER:
-            swap_in(spark, f"{layers.analytics}.staged_{name}", f"{layers.analytics}.{name}")
-        swap_in(spark, report_table, f"{layers.analytics}.integrity_report")
-        published = AnalyticsTables(**{n: spark.table(f"{layers.analytics}.{n}") for n in ANALYTICS_ORDER})
-        publish_reports(spark, published, layers.analytics)
+        reports_written = _write_reports(written, layers.analytics)
+        for name, folder in folders.items():
+            point_table(spark, f"{layers.analytics}.{name}", folder)
+        _publish_views(spark, layers.analytics, reports_written)
+    rows = [(name, written.table(name).count(), status) for name in ANALYTICS_ORDER]
     return spark.createDataFrame(rows, "table_name string, rows bigint, status string")
 
 

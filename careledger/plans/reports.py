@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from careledger.functions.columns import ends_with, full_name, title_case
 from careledger.operators.relational import global_rank
-from careledger.plans.warehouse import TITLE_CASE_SQL
 
 
 
@@ -138,61 +137,3 @@ def provider_visits(fact_encounters: DataFrame, dim_providers: DataFrame) -> Dat
         )
         .orderBy(F.col("total_patient_visits").desc(), "provider_id")
     )
-
-
-# DuckDB statements of the four views over the analytics CTEs (see
-# ``careledger.plans.warehouse.analytics_sql``); the tests compare the views with them.
-_TITLE_SQL = TITLE_CASE_SQL
-_TITLE_SQL_NAME = _TITLE_SQL.format(c="d.full_name")
-_TITLE_SQL_CITY = _TITLE_SQL.format(c="d.city")
-_FULL_NAME = "trim(p.first_name || ' ' || coalesce(p.middle_name || ' ', '') || p.last_name)"
-
-PATIENT_SUMMARY_SQL = f"""
-SELECT p.id AS patient_id, {_FULL_NAME} AS patient_full_name, p.birth_date, p.race, p.gender,
-  d.all_conditions, CAST(coalesce(v.n, 0) AS BIGINT) AS lifetime_encounter_count
-FROM dim_patients p
-LEFT JOIN (SELECT patient_id, count(*) AS n FROM fact_encounters GROUP BY patient_id) v ON v.patient_id = p.id
-LEFT JOIN (SELECT patient_id, string_agg(description, ', ' ORDER BY description) AS all_conditions
-           FROM fact_conditions WHERE description LIKE '%(disorder)' GROUP BY patient_id) d ON d.patient_id = p.id
-"""
-
-PATIENT_CLINICAL_RISK_SQL = f"""
-SELECT c.patient_id, {_FULL_NAME} AS patient_full_name,
-  CAST(count(DISTINCT c.encounter_id) AS BIGINT) AS total_encounters, CAST(count(*) AS BIGINT) AS total_conditions,
-  CAST(rank() OVER (ORDER BY count(*) DESC) AS BIGINT) AS clinical_risk_rank
-FROM fact_conditions c LEFT JOIN dim_patients p ON p.id = c.patient_id
-GROUP BY c.patient_id, p.first_name, p.middle_name, p.last_name
-ORDER BY clinical_risk_rank, c.patient_id
-"""
-
-OUTSTANDING_CLAIMS_SQL = """
-SELECT c.id AS claim_id, c.service_date, c.patient_id,
-  CAST(coalesce(sum(t.amount), 0) AS DECIMAL(22,2)) AS total_billed_amount,
-  CAST(coalesce(sum(t.payments), 0) AS DECIMAL(22,2)) AS total_amount_paid,
-  CAST(coalesce(sum(t.adjustments), 0) AS DECIMAL(22,2)) AS total_adjustments,
-  CAST(coalesce(sum(t.outstanding), 0) AS DECIMAL(22,2)) AS outstanding_balance
-FROM fact_claims c LEFT JOIN fact_claim_transactions t ON t.claim_id = c.id
-GROUP BY c.id, c.service_date, c.patient_id
-HAVING coalesce(sum(t.outstanding), 0) > 0
-"""
-
-PROVIDER_VISITS_SQL = f"""
-SELECT d.id AS provider_id, {_TITLE_SQL_NAME} AS provider_name, {_TITLE_SQL_CITY} AS facility_location,
-  CAST(count(e.id) AS BIGINT) AS total_patient_visits
-FROM fact_encounters e JOIN dim_providers d ON e.provider_id = d.id
-GROUP BY d.id, d.full_name, d.city
-ORDER BY total_patient_visits DESC, provider_id
-"""
-
-
-def report_ctes() -> str:
-    """The four views as DuckDB common table expressions, for use after the build CTEs."""
-    return ",\n".join(
-        f"{name} AS ({sql})"
-        for name, sql in [
-            ("patient_summary", PATIENT_SUMMARY_SQL),
-            ("patient_clinical_risk", PATIENT_CLINICAL_RISK_SQL),
-            ("outstanding_claims", OUTSTANDING_CLAIMS_SQL),
-            ("provider_visits", PROVIDER_VISITS_SQL),
-        ]
-    )

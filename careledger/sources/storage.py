@@ -7,6 +7,8 @@ other sessions are catalog views over catalog tables.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -15,25 +17,37 @@ def create_layer(spark: SparkSession, name: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`")
 
 
-def table_scan(spark: SparkSession, name: str) -> DataFrame:
-    """A whole table or view by name."""
-    return spark.table(name)
-
+def write_version(df: DataFrame, table: str) -> str:
+    """Writes ``df`` to a fresh folder in the database of ``table`` (``database.name``); returns the folder.
 
-def replace_table(df: DataFrame, table: str) -> None:
-    """Replaces a table with the rows of ``df`` (columns as in ``df``)."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(table)
+    No table sees the rows until ``point_table`` names the folder.
+    """
+    database, name = table.split(".")
+    folder = f"{df.sparkSession.catalog.getDatabase(database).locationUri}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return folder
 
 
-def swap_in(spark: SparkSession, staged: str, target: str) -> None:
-    """Makes the fully written table ``staged`` the new ``target`` without copying data.
+def point_table(spark: SparkSession, table: str, folder: str) -> None:
+    """Makes the fully written ``folder`` the content of ``table``.
 
-    Both must be in the same database. Dropping the old table and renaming the
-    staged one are catalog operations; a run stopped between them leaves no
-    ``target`` until the rerun swaps it in again.
+    A table of the same columns changes over in one catalog operation. Folders
+    of earlier versions stay, so queries that still read them end well; whoever
+    looks after the warehouse removes them.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {target}")
-    spark.sql(f"ALTER TABLE {staged} RENAME TO {target}")
+    schema = spark.read.parquet(folder).schema
+    shape = [(f.name, f.dataType) for f in schema]
+    if spark.catalog.tableExists(table) and [(f.name, f.dataType) for f in spark.table(table).schema] == shape:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.catalog.createTable(table, path=folder, source="parquet", schema=schema)
+    spark.catalog.refreshTable(table)
+
+
+def replace_table(df: DataFrame, table: str) -> None:
+    """Replaces a table with the rows of ``df`` (columns as in ``df``), which may read that table."""
+    point_table(df.sparkSession, table, write_version(df, table))
 
 
 def insert_select(df: DataFrame, table: str) -> None:
@@ -53,8 +67,3 @@ def bucketed_layout(df: DataFrame, table: str, key: str, buckets: int) -> None:
 def publish_view(spark: SparkSession, name: str, select_sql: str) -> None:
     """Creates or replaces a catalog view, readable from every session of the application."""
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {select_sql}")
-
-
-def table_rows(spark: SparkSession, name: str) -> int:
-    """Row count of a catalog table or view."""
-    return spark.table(name).count()

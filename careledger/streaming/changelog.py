@@ -8,9 +8,10 @@ its row from the greatest committed version (merge on read); ``compact``
 folds all versions into one when the change log grows long.
 
 Writing a version is idempotent: a replayed batch overwrites its own folder
-with the same rows, so restarts never duplicate a key. After a compaction,
-readers skip every older version folder by partition pruning, so reading cost
-stops growing with the number of merged batches.
+with the same rows, so restarts never duplicate a key. A compaction writes the
+table as of its last committed version to a folder of its own; readers start
+from it and skip the versions it holds, so reading cost stops growing with the
+number of merged batches and no batch number is used up.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,19 +39,25 @@ class ChangelogTable:
     def _version_path(self, version: int) -> str:
         return os.path.join(self.path, f"{VERSION}={version}")
 
+    def _read(self, path: str, schema: str | None) -> DataFrame | None:
+        """The rows under ``path``, or None where nothing has been written yet; other errors are raised."""
+        try:
+            reader = self.spark.read
+            return (reader.schema(schema) if schema else reader).parquet(path)
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return None
+            raise
+
     def committed(self) -> DataFrame:
         """Committed version numbers (one row each, possibly repeated)."""
-        try:
-            return self.spark.read.schema(f"{VERSION} long").parquet(self.commits)
-        except Exception:
-            return self.spark.createDataFrame([], f"{VERSION} long")
+        found = self._read(self.commits, f"{VERSION} long")
+        return self.spark.createDataFrame([], f"{VERSION} long") if found is None else found
 
     def base_version(self) -> int:
-        """The latest compacted version (every older version is folded into it), or -1."""
-        try:
-            value = self.spark.read.schema(f"{VERSION} long").parquet(self.compactions).agg(F.max(VERSION)).first()[0]
-        except Exception:
-            value = None
+        """The last version that a compaction holds, or -1."""
+        found = self._read(self.compactions, f"{VERSION} long")
+        value = None if found is None else found.agg(F.max(VERSION)).first()[0]
         return -1 if value is None else int(value)
 
     def committed_versions(self) -> set[int]:
@@ -70,29 +78,30 @@ class ChangelogTable:
         Resolving a key is a ``max_by`` aggregation, which combines partially
         before the shuffle; the committed-version list is one row per batch.
         """
-        try:
-            reader = self.spark.read
-            if schema is not None:
-                reader = reader.schema(f"{schema}, {VERSION} long")
-            changes = reader.parquet(self.path)
-        except Exception:
+        columns = None if schema is None else f"{schema}, {VERSION} long"
+        changes = self._read(self.path, columns)
+        if changes is None:
             if schema is None:
-                raise
+                raise ValueError(f"{self.path} is empty: its columns must be given")
             return self.spark.createDataFrame([], schema)
         base = self.base_version()
-        versions = F.broadcast(self.committed().where(F.col(VERSION) >= base).distinct())
-        live = changes.where(F.col(VERSION) >= base).join(versions, VERSION, "left_semi")
+        versions = F.broadcast(self.committed().where(F.col(VERSION) > base).distinct())
+        live = changes.where(F.col(VERSION) > base).join(versions, VERSION, "left_semi")
+        if base >= 0:
+            folded = self.spark.read.parquet(self._compacted_path(base)).withColumn(VERSION, F.lit(base).cast("long"))
+            live = live.unionByName(folded)
         values = [c for c in live.columns if c not in self.key and c != VERSION]
         latest = live.groupBy(*self.key).agg(
             F.max_by(F.struct(*[F.col(c) for c in values]), F.col(VERSION)).alias("__row")
         )
         return latest.select(*self.key, *[F.col(f"__row.{c}").alias(c) for c in values])
 
-    def compact(self, version: int) -> None:
-        """Folds every committed version into ``version``; readers then skip the older folders.
-
-        ``version`` must be greater than every committed version.
-        """
-        self.upsert(self.current(), version)
-        self.spark.createDataFrame([(version,)], f"{VERSION} long").write.mode("append").parquet(self.compactions)
+    def _compacted_path(self, version: int) -> str:
+        return os.path.join(self.path, "_compacted", str(version))
 
+    def compact(self) -> None:
+        """Folds the committed versions into one folder; readers then skip theirs."""
+        last = max(self.committed_versions(), default=-1)
+        if last > self.base_version():
+            self.current().write.mode("overwrite").parquet(self._compacted_path(last))
+            self.spark.createDataFrame([(last,)], f"{VERSION} long").write.mode("append").parquet(self.compactions)

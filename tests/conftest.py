@@ -41,11 +41,32 @@ def scratch_dir():
     return tempfile.mkdtemp(prefix="careledger-run-")
 
 
-def duck(raw_dir: str):
-    """A DuckDB connection with the raw tables of ``raw_dir`` as views."""
+@pytest.fixture(scope="session")
+def built(spark):
+    """Folders of the built tables and views of a raw folder, written once for the statements that read them."""
+    from careledger import jobs
+    from careledger.plans.layers import report_frames
+
+    folders: dict[str, str] = {}
+
+    def build(raw_dir: str) -> str:
+        if raw_dir not in folders:
+            out = folders[raw_dir] = tempfile.mkdtemp(prefix="careledger-built-")
+            analytics = jobs.analytics(spark, raw_dir)
+            for name, df in [*analytics.items(), *report_frames(analytics).items()]:
+                df.write.parquet(os.path.join(out, name))
+        return folders[raw_dir]
+
+    return build
+
+
+def duck(raw_dir: str, built_dir: str | None = None):
+    """A DuckDB connection with the raw tables, and those of ``built_dir``, as views."""
     import duckdb
 
     con = duckdb.connect()
     for t in RAW_TABLES:
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(raw_dir, t + '.parquet')}')")
+    for t in os.listdir(built_dir) if built_dir else []:
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(built_dir, t, '*.parquet')}')")
     return con

@@ -7,13 +7,12 @@ import pytest
 from careledger import jobs
 from careledger.operators.quality import castability, check_foreign_key, check_not_null, check_primary_key
 from careledger.plans import audit
-from careledger.plans.warehouse import analytics_sql
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck
 
 CASES = {
     "raw_integrity_report": (jobs.raw_integrity_report, audit.RAW_INTEGRITY_REPORT_SQL),
-    "analytics_integrity_report": (jobs.analytics_integrity_report, analytics_sql(audit.ANALYTICS_INTEGRITY_REPORT_SQL)),
+    "analytics_integrity_report": (jobs.analytics_integrity_report, audit.ANALYTICS_INTEGRITY_REPORT_SQL),
     "required_field_nulls": (jobs.required_field_nulls, audit.REQUIRED_FIELD_NULLS_SQL),
     "duplicate_row_report": (jobs.duplicate_row_report, audit.DUPLICATE_ROW_REPORT_SQL),
     "primary_key_violations": (jobs.primary_key_violations, audit.PRIMARY_KEY_VIOLATIONS_SQL),
@@ -26,10 +25,10 @@ CASES = {
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_duckdb(spark, dataset, name):
+def test_matches_duckdb(spark, built, dataset, name):
     fn, sql = CASES[name]
     raw = data_dir(dataset)
-    assert_same_rows(fn(spark, raw), duck(raw), sql)
+    assert_same_rows(fn(spark, raw), duck(raw, built(raw)), sql)
 
 
 def test_checks_fire_on_hand_built_rows(spark):

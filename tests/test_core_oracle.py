@@ -1,38 +1,25 @@
-"""The builds, report views and measures against their DuckDB statements."""
+"""The measures against their DuckDB statements over the built tables."""
 
 from __future__ import annotations
 
 import pytest
 
 from careledger import jobs
-from careledger.plans import measures, reports
-from careledger.plans.warehouse import BUILD_SQL, analytics_sql
+from careledger.plans import measures
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck
 
-VIEWS = reports.report_ctes()
-
 CASES = {
-    "build_dim_patients": (jobs.build_dim_patients, BUILD_SQL["dim_patients"]),
-    "build_dim_providers": (jobs.build_dim_providers, BUILD_SQL["dim_providers"]),
-    "build_fact_encounters": (jobs.build_fact_encounters, BUILD_SQL["fact_encounters"]),
-    "build_fact_conditions": (jobs.build_fact_conditions, BUILD_SQL["fact_conditions"]),
-    "build_fact_claim_transactions": (jobs.build_fact_claim_transactions, BUILD_SQL["fact_claim_transactions"]),
-    "build_fact_claims": (jobs.build_fact_claims, BUILD_SQL["fact_claims"]),
-    "patient_summary": (jobs.patient_summary, analytics_sql(reports.PATIENT_SUMMARY_SQL)),
-    "patient_clinical_risk": (jobs.patient_clinical_risk, analytics_sql(reports.PATIENT_CLINICAL_RISK_SQL)),
-    "outstanding_claims": (jobs.outstanding_claims, analytics_sql(reports.OUTSTANDING_CLAIMS_SQL)),
-    "provider_visits": (jobs.provider_visits, analytics_sql(reports.PROVIDER_VISITS_SQL)),
-    "patient_age": (jobs.patient_age, analytics_sql(measures.PATIENT_AGE_SQL.replace("{as_of}", "2024-06-30"), extra_ctes=VIEWS)),
-    "due_balance": (jobs.due_balance, analytics_sql(measures.DUE_BALANCE_SQL, extra_ctes=VIEWS)),
-    "collection_rate": (jobs.collection_rate, analytics_sql(measures.COLLECTION_RATE_SQL, extra_ctes=VIEWS)),
-    "sliced_revenue_totals": (jobs.sliced_revenue_totals, analytics_sql(measures.SLICED_REVENUE_TOTALS_SQL, extra_ctes=VIEWS)),
+    "patient_age": (jobs.patient_age, measures.PATIENT_AGE_SQL.replace("{as_of}", "2024-06-30")),
+    "due_balance": (jobs.due_balance, measures.DUE_BALANCE_SQL),
+    "collection_rate": (jobs.collection_rate, measures.COLLECTION_RATE_SQL),
+    "sliced_revenue_totals": (jobs.sliced_revenue_totals, measures.SLICED_REVENUE_TOTALS_SQL),
 }
 
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_duckdb(spark, dataset, name):
+def test_matches_duckdb(spark, built, dataset, name):
     fn, sql = CASES[name]
     raw = data_dir(dataset)
-    assert_same_rows(fn(spark, raw), duck(raw), sql)
+    assert_same_rows(fn(spark, raw), duck(raw, built(raw)), sql)

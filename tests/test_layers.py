@@ -9,6 +9,7 @@ from careledger.plans.layers import Layers, bucketed_fact_layout, load_raw_layer
 from careledger.schemas import RAW_COLUMNS
 from careledger.sources.csv import export_paths, read_export, write_export
 from careledger.sources.raw import read_raw
+from careledger.sources.storage import write_version
 from tests.conftest import data_dir
 from tests.test_golden import CLAIMS, CONDITIONS, ENCOUNTERS, LINES, PATIENTS, PROVIDERS
 from tests.rawdata import write_raw
@@ -130,10 +131,26 @@ def test_rerun_after_a_stopped_refresh_ends_as_if_run_once(spark, tmp_path):
     layer_jobs.load_raw_layer(spark, csv, stopped)
     partial = build_analytics(read_raw_catalog(spark, stopped.raw))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {stopped.analytics}")
-    partial.dim_patients.write.mode("overwrite").saveAsTable(f"{stopped.analytics}.staged_dim_patients")
+    write_version(partial.dim_patients, f"{stopped.analytics}.dim_patients")
     got = sorted(map(tuple, refresh_warehouse(spark, csv, layers=stopped).collect()))
     assert got == want
     for name in ["fact_encounters", "fact_claims", "vw_outstanding_claims"]:
         a = spark.table(f"{once.analytics}.{name}")
         b = spark.table(f"{stopped.analytics}.{name}")
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_a_load_works_where_another_session_left_its_tables(spark, tmp_path):
+    """The catalog of a new session may not know the tables whose folders are there."""
+    exports = _exports_of(spark, data_dir("sf0.001"), str(tmp_path / "exports"))
+    layers = Layers(raw="again_raw")
+    first = sorted(map(tuple, load_raw_layer(spark, exports, layers).collect()))
+    for table in RAW_COLUMNS:
+        spark.sql(f"DROP TABLE again_raw.{table}")
+    assert sorted(map(tuple, load_raw_layer(spark, exports, layers).collect())) == first
+
+
+def test_build_jobs_replace_their_tables(spark):
+    for _ in range(2):
+        built = jobs.build_dim_providers(spark, data_dir("sf0.001"), database="built_tables")
+        assert built.count() == spark.table("built_tables.dim_providers").count() > 0

@@ -9,6 +9,7 @@ import os
 
 from pyspark.sql import functions as F
 
+import pytest
 from careledger import jobs
 from careledger.plans.warehouse import build_fact_claim_transactions
 from careledger.schemas import RAW_COLUMNS, raw_schema
@@ -133,8 +134,20 @@ def test_changelog_compaction_keeps_the_table(spark, tmp_path):
     t.upsert(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v long"), 0)
     t.upsert(spark.createDataFrame([("b", 2), ("c", 2)], "k string, v long"), 1)
     before = _rows(t.current())
-    t.compact(2)
-    assert t.base_version() == 2
+    t.compact()
+    assert t.base_version() == 1
     assert _rows(t.current()) == before == [("a", 1), ("b", 2), ("c", 2)]
-    t.upsert(spark.createDataFrame([("a", 3)], "k string, v long"), 3)
+    t.upsert(spark.createDataFrame([("a", 3)], "k string, v long"), 2)  # the next batch
     assert _rows(t.current()) == [("a", 3), ("b", 2), ("c", 2)]
+    t.compact()
+    assert _rows(t.current()) == [("a", 3), ("b", 2), ("c", 2)]
+
+
+def test_changelog_raises_read_errors(spark, tmp_path):
+    t = ChangelogTable(spark, str(tmp_path / "t"), ["k"])
+    assert t.committed_versions() == set()
+    t.upsert(spark.createDataFrame([("a", 1)], "k string, v long"), 0)
+    for part in (tmp_path / "t" / "_commits").glob("part-*"):
+        part.write_bytes(b"made up: no Parquet")
+    with pytest.raises(Exception):
+        t.committed_versions()
