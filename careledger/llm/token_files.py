@@ -13,10 +13,11 @@ all little-endian.
 
 from __future__ import annotations
 
+import json
 import os
 import struct
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -93,10 +94,30 @@ def read_token_ids(spark: SparkSession, path: str) -> DataFrame:
     return placed.mapInArrow(_documents, "doc_id long, start long, n_tokens long, ids binary")
 
 
-def _segments(batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, end_id: int) -> Iterator[pa.RecordBatch]:
+def _word_encoder(tokenizer: str) -> Callable[[list[bytes]], list[bytes]]:
+    """Encodes many words in one call of the library: a special token between them keeps them apart."""
     from tokenizers import Tokenizer
 
-    encode = Tokenizer.from_str(tokenizer.value).encode_batch_fast
+    library = Tokenizer.from_str(tokenizer)
+    mark = json.loads(tokenizer)["added_tokens"][0]
+
+    def ids(text: str) -> np.ndarray:
+        return np.array(library.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    def encode(words: list[bytes]) -> list[bytes]:
+        texts = [word.decode("utf-8", "replace") for word in words]
+        joined = ids(mark["content"].join("" if "<" in text else text for text in texts))
+        cuts = [-1, *np.flatnonzero(joined == mark["id"]).tolist(), len(joined)]
+        # A word that may hold a special token itself goes alone.
+        return [
+            (ids(text) if "<" in text else joined[a + 1 : b]).tobytes() for text, a, b in zip(texts, cuts, cuts[1:])
+        ]
+
+    return encode
+
+
+def _segments(batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, end_id: int) -> Iterator[pa.RecordBatch]:
+    encode = _word_encoder(tokenizer.value)
     known: dict[bytes, bytes] = {}
     end = np.uint32(end_id).tobytes()
     part = TaskContext.get().partitionId()
@@ -124,8 +145,7 @@ def _segments(batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, end_id: i
             if len(known) > REMEMBERED:
                 known.clear()
             new = [word for word in set().union(*split) if word not in known]
-            encoded = encode([word.decode("utf-8", "replace") for word in new], add_special_tokens=False)
-            known.update((word, np.array(x.ids, np.uint32).tobytes()) for word, x in zip(new, encoded))
+            known.update(zip(new, encode(new)))
             for doc_id, words in zip(run["doc_id"].to_pylist(), split):
                 doc_ids.append(doc_id)
                 held.append(b"".join(map(known.__getitem__, words)) + end)
