@@ -13,7 +13,6 @@ all little-endian.
 
 from __future__ import annotations
 
-import json
 import os
 import struct
 import uuid
@@ -95,22 +94,33 @@ def read_token_ids(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _word_encoder(tokenizer: str) -> Callable[[list[bytes]], list[bytes]]:
-    """Encodes many words in one call of the library: a special token between them keeps them apart."""
+    """Encodes words apart, but plain ASCII ones many to a call and less a final comma or full stop.
+
+    The vocabulary marks the last token of a run of letters with ``</w>``.
+    """
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_str(tokenizer)
-    mark = json.loads(tokenizer)["added_tokens"][0]
+    vocabulary = library.get_vocab()
+    closes = np.zeros(max(vocabulary.values()) + 1, bool)
+    closes[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def ids(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, np.uint32) for x in library.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def ids(text: str) -> np.ndarray:
-        return np.array(library.encode(text, add_special_tokens=False).ids, np.uint32)
+    signs = {b"": b""} | {sign.encode(): ids([sign])[0].tobytes() for sign in ".,"}
 
     def encode(words: list[bytes]) -> list[bytes]:
-        texts = [word.decode("utf-8", "replace") for word in words]
-        joined = ids(mark["content"].join("" if "<" in text else text for text in texts))
-        cuts = [-1, *np.flatnonzero(joined == mark["id"]).tolist(), len(joined)]
-        # A word that may hold a special token itself goes alone.
+        parts = [(word[:-1].lower(), word[-1:]) if word[-1:] in signs else (word.lower(), b"") for word in words]
+        letters = list({core for core, _ in parts if core.isalpha()})
+        lines = [b" ".join(letters[at : at + 50]).decode() for at in range(0, len(letters), 50)]
+        found = np.concatenate([np.zeros(0, np.uint32), *ids(lines)])
+        cuts = [0, *(np.flatnonzero(closes[found]) + 1).tolist()]
+        known = {core: found[a:b].tobytes() for core, a, b in zip(letters, cuts[:-1], cuts[1:], strict=True)}
+        others = [word for word, (core, _) in zip(words, parts) if core not in known]
+        whole = dict(zip(others, ids([word.decode("utf-8", "replace") for word in others])))
         return [
-            (ids(text) if "<" in text else joined[a + 1 : b]).tobytes() for text, a, b in zip(texts, cuts, cuts[1:])
+            known[core] + signs[sign] if core in known else whole[word].tobytes() for word, (core, sign) in zip(words, parts)
         ]
 
     return encode
