@@ -9,6 +9,7 @@ Parameters default to the values the reports are defined with.
 from __future__ import annotations
 
 import datetime as _dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,7 @@ from careledger.operators.materialize import materialize
 from careledger.plans import audit, clinical, insights, layers, measures, models, network, reports, revenue, utilization
 from careledger.sources import storage
 from careledger.plans.warehouse import REPORTING_DATE, AnalyticsTables, build_analytics
+from careledger.plans.warehouse import build_fact_claim_transactions as build_ledger
 from careledger.sources.raw import read_raw
 
 AsOf = _dt.date | str | None
@@ -29,6 +31,19 @@ def analytics(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -
     return build_analytics(read_raw(spark, raw_dir), as_of)
 
 
+def _ledger_lines(spark: SparkSession, raw_dir: str, kind: str) -> DataFrame:
+    """Typed ledger lines of one type; the others are left out before copies are removed."""
+    lines = read_raw(spark, raw_dir).claim_transactions
+    return build_ledger(lines.where(F.upper("type") == kind.upper()))
+
+
+def _inpatient_stays(spark: SparkSession, raw_dir: str, as_of: AsOf) -> DataFrame:
+    """The visit fact's inpatient stays; other visits are left out before copies are removed."""
+    raw = read_raw(spark, raw_dir)
+    stays = raw.encounters.where(F.col("encounter_class") == "inpatient")
+    return build_analytics(replace(raw, encounters=stays), as_of).fact_encounters
+
+
 # ---------------------------------------------------------------- table builds
 
 #: The database whose tables the build jobs replace.
@@ -206,7 +221,7 @@ def condition_duration_stats(spark: SparkSession, raw_dir: str, as_of: AsOf = RE
 
 def readmissions_30d(spark: SparkSession, raw_dir: str, window_days: int = 30, as_of: AsOf = REPORTING_DATE) -> DataFrame:
     """Each inpatient stay's next stay and whether it came within the window."""
-    return clinical.readmissions_30d(analytics(spark, raw_dir, as_of).fact_encounters, window_days)
+    return clinical.readmissions_30d(_inpatient_stays(spark, raw_dir, as_of), window_days)
 
 
 def care_episodes(spark: SparkSession, raw_dir: str, gap_days: int = 30, as_of: AsOf = REPORTING_DATE) -> DataFrame:
@@ -293,7 +308,7 @@ def claim_aging_by_payer(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORT
 def payment_lag(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
     """Days from service to the first payment of each paid claim."""
     a = analytics(spark, raw_dir, as_of)
-    return revenue.payment_lag(a.fact_claims, a.fact_claim_transactions)
+    return revenue.payment_lag(a.fact_claims, _ledger_lines(spark, raw_dir, "Payment"))
 
 
 def claim_current_balance(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -313,7 +328,7 @@ def transfer_mismatches(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def payment_method_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Payment lines and money received per payment method."""
-    return revenue.payment_method_mix(analytics(spark, raw_dir).fact_claim_transactions)
+    return revenue.payment_method_mix(_ledger_lines(spark, raw_dir, "Payment"))
 
 
 def provider_revenue(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
@@ -324,7 +339,7 @@ def provider_revenue(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_
 
 def procedure_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Charge lines, units and billed money per procedure code."""
-    return revenue.procedure_revenue(analytics(spark, raw_dir).fact_claim_transactions)
+    return revenue.procedure_revenue(_ledger_lines(spark, raw_dir, "Charge"))
 
 
 def claim_diagnosis_counts(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
@@ -420,7 +435,7 @@ def bucketed_fact_layout(
 
 def approx_charge_percentiles(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of charged amounts per charge line."""
-    charges = analytics(spark, raw_dir).fact_claim_transactions.where(F.col("type") == "Charge")
+    charges = _ledger_lines(spark, raw_dir, "Charge")
     return sketches.approx_percentiles(
         charges.select(F.col("amount").cast("double").alias("amount")), "amount", [0.5, 0.9, 0.99]
     ).select("percentile", F.col("value").alias("amount"))
@@ -474,7 +489,7 @@ def readmission_risk_model(spark: SparkSession, raw_dir: str, as_of: AsOf = REPO
     """30-day readmission probability per inpatient stay from the patient's prior history."""
     a = analytics(spark, raw_dir, as_of)
     scores, _ = models.readmission_risk_model(
-        a.fact_encounters, a.fact_conditions, clinical.readmissions_30d(a.fact_encounters)
+        a.fact_encounters, a.fact_conditions, clinical.readmissions_30d(_inpatient_stays(spark, raw_dir, as_of))
     )
     return scores
 
@@ -483,7 +498,7 @@ def readmission_risk_auc(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORT
     """Held-out area under the ROC curve of the readmission model."""
     a = analytics(spark, raw_dir, as_of)
     _, auc = models.readmission_risk_model(
-        a.fact_encounters, a.fact_conditions, clinical.readmissions_30d(a.fact_encounters)
+        a.fact_encounters, a.fact_conditions, clinical.readmissions_30d(_inpatient_stays(spark, raw_dir, as_of))
     )
     return spark.createDataFrame([("readmission_risk_model", float(auc))], "model string, heldout_auc double")
 

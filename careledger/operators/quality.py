@@ -8,7 +8,7 @@ ids. Only the per-rule counts are small enough to collect.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,14 +63,20 @@ def orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str = "id", hot_ke
     """Child rows whose non-NULL ``fk`` matches no parent ``pk``; a NULL reference passes."""
     referencing = child.where(F.col(fk).isNotNull())
     hot = top_keys(child, fk, hot_keys) if hot_keys > 0 else None
-    return anti_join_salted(referencing, fk, parent.select(pk), hot)
+    return anti_join_salted(referencing, fk, parent.select(pk), hot, salt_by=child.columns)
 
 
 def check_foreign_key(
-    child: DataFrame, table: str, fk: str, parent: DataFrame, pk: str = "id", hot_keys: int = 32
+    child: DataFrame, table: str, fk: str, parent: DataFrame, pk: str = "id"
 ) -> DataFrame:
-    """One report row: child rows with a non-NULL reference that has no parent."""
-    return orphans(child.select(fk), fk, parent, pk, hot_keys).agg(F.count(F.lit(1)).cast("long").alias("violations")).select(
+    """One report row: child rows with a non-NULL reference that has no parent.
+
+    Rows are counted per referenced value before the join, so a value that many
+    rows share reaches it as one row from each task.
+    """
+    values = child.where(F.col(fk).isNotNull()).groupBy(F.col(fk).alias("__value")).agg(F.count(F.lit(1)).alias("__rows"))
+    missing = values.join(parent.select(F.col(pk).alias("__id")), F.col("__value") == F.col("__id"), "left_anti")
+    return missing.agg(F.coalesce(F.sum("__rows"), F.lit(0)).cast("long").alias("violations")).select(
         F.lit(table).alias("table_name"), F.lit("fk").alias("rule"), F.lit(fk).alias("column_name"), "violations"
     )
 
@@ -80,14 +86,11 @@ def integrity_report(
     primary_keys: Sequence[tuple[str, Sequence[str]]],
     required: Sequence[tuple[str, str]],
     references: Sequence[tuple[str, str, str]],
-    salted_parents: Collection[str] = ("patients", "dim_patients"),
 ) -> DataFrame:
     """Every rule of a layer with its violation count, zero counts included.
 
     Required columns of one table are counted in a single pass; each key and
-    reference rule is its own aggregation. References to ``salted_parents``
-    (where one child key can hold a large share of rows) salt their hot keys;
-    the others are left to adaptive execution. Rows come in rule order: keys,
+    reference rule is its own aggregation. Rows come in rule order: keys,
     required columns, references.
     """
     parts: list[DataFrame] = [check_primary_key(tables[t], t, cols) for t, cols in primary_keys]
@@ -96,8 +99,7 @@ def integrity_report(
         by_table.setdefault(t, []).append(c)
     parts += [check_not_null(tables[t], t, cols) for t, cols in by_table.items()]
     parts += [
-        check_foreign_key(tables[t], t, fk, tables[parent], hot_keys=32 if parent in salted_parents else 0)
-        for t, fk, parent in references
+        check_foreign_key(tables[t], t, fk, tables[parent]) for t, fk, parent in references
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -9,10 +9,7 @@ independent of partitioning.
 from __future__ import annotations
 
 import datetime as _dt
-import sys
 
-import numpy as np
-import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -23,7 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careledger.functions.columns import as_of_date, cast_date, cast_money, ends_with, title_case
-from careledger.operators.python_tasks import ship
 from careledger.plans.revenue import claim_current_balance
 from careledger.plans.warehouse import REPORTING_DATE
 
@@ -246,50 +242,48 @@ def patient_segments(
     return clustered.join(F.broadcast(order), "__cluster").select("patient_id", "segment", *names)
 
 
-def _forecast_fn(horizon: int, last_month: int):
-    def fit(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("period")
-        months = pd.to_datetime(pdf["period"])
-        t = (months.dt.year * 12 + months.dt.month).to_numpy(dtype=float)
-        y = pdf["visits"].to_numpy(dtype=float)
-        if len(y) >= 2:
-            slope, intercept = np.polyfit(t, y, 1)
-        else:
-            slope, intercept = 0.0, float(y.mean()) if len(y) else 0.0
-        resid = y - (slope * t + intercept)
-        season = pd.Series(resid).groupby(months.dt.month.to_numpy()).mean().to_dict() if len(y) >= 24 else {}
-        rows = []
-        for h in range(1, horizon + 1):
-            m = last_month + h
-            year, month = (m - 1) // 12, (m - 1) % 12 + 1
-            value = slope * m + intercept + season.get(month, 0.0)
-            rows.append((key[0], _dt.date(year, month, 1), max(float(value), 0.0)))
-        return pd.DataFrame(rows, columns=["facility_location", "period", "forecast_visits"])
-
-    return fit
-
-
 def visit_volume_forecast(
     fact_encounters: DataFrame, dim_providers: DataFrame, horizon: int = 6,
     as_of: _dt.date | str | None = REPORTING_DATE,
 ) -> DataFrame:
     """Monthly visit forecasts per facility location for the ``horizon`` months after ``as_of``.
 
-    Monthly counts per location are aggregated in Spark (one row per location
-    and month); each location's short series is then fitted with a linear
-    trend plus month-of-year effects in a grouped pandas task. Visits after
-    ``as_of`` are left out of the history.
+    A location's history runs from its first visit to the month of ``as_of``,
+    and a month without visits counts as 0. The forecast is a linear trend plus,
+    from two years of history on, the mean departure of that month of the year.
     """
-    ship(sys.modules[__name__])
-    day = _dt.date.today() if as_of is None else (_dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of)
-    last_month = day.year * 12 + day.month
+    day = as_of_date(as_of)
     prov = dim_providers.select(F.col("id").alias("__p"), title_case("city").alias("facility_location"))
     monthly = (
-        fact_encounters.where(F.col("start_date") <= as_of_date(as_of))
+        fact_encounters.where(F.col("start_date") <= day)
         .join(prov, F.col("provider_id") == prov["__p"], "inner")
         .groupBy("facility_location", F.trunc("start_date", "month").alias("period"))
-        .agg(F.count(F.lit(1)).cast("double").alias("visits"))
+        .agg(F.count(F.lit(1)).alias("visits"))
+    )
+    return forecast_months(monthly, F.trunc(day, "month"), horizon)
+
+
+def forecast_months(monthly: DataFrame, last: Column, horizon: int) -> DataFrame:
+    """``facility_location, period, forecast_visits`` after the month ``last`` from counts of the months with visits."""
+    step = F.expr("interval 1 month")
+    empty = monthly.groupBy("facility_location").agg(F.min("period").alias("period")).select(
+        "facility_location", F.explode(F.sequence("period", last, step)).alias("period"), F.lit(0).alias("visits")
     )
-    return monthly.groupBy("facility_location").applyInPandas(
-        _forecast_fn(horizon, last_month), "facility_location string, period date, forecast_visits double"
+    history = monthly.union(empty).groupBy("facility_location", "period").agg(F.sum("visits").cast("double").alias("visits"))
+
+    def by_month(value: Column) -> Column:
+        return F.array(*[F.avg(F.when(F.month("period") == m, value)) for m in range(1, 13)])
+
+    t = (F.year("period") * 12 + F.month("period")).cast("double")
+    fitted = history.groupBy("facility_location").agg(
+        F.coalesce(F.regr_slope("visits", t), F.lit(0.0)).alias("slope"),
+        F.coalesce(F.regr_intercept("visits", t), F.avg("visits")).alias("base"),
+        F.count("*").alias("months"),
+        by_month(F.col("visits")).alias("seen"),
+        by_month(t).alias("at"),
     )
+    ahead = fitted.select("*", F.explode(F.sequence(F.add_months(last, 1), F.add_months(last, horizon), step)).alias("period"))
+    month = F.month("period")
+    season = F.element_at("seen", month) - F.col("slope") * F.element_at("at", month) - F.col("base")
+    value = F.col("slope") * t + F.col("base") + F.when(F.col("months") >= 24, season).otherwise(0.0)
+    return ahead.select("facility_location", "period", F.greatest(value, F.lit(0.0)).alias("forecast_visits"))

@@ -153,12 +153,11 @@ def claim_balance_reconciliation(claim_transactions: DataFrame) -> DataFrame:
 
 def transfer_mismatches(claim_transactions: DataFrame) -> DataFrame:
     """Charges whose transfers out and in do not add up to the same money."""
-    lines = distinct_ledger(claim_transactions)
     kind = F.upper("type")
+    lines = distinct_ledger(claim_transactions.where(kind.isin("TRANSFEROUT", "TRANSFERIN")))
     zero = F.lit(0).cast("decimal(12,2)")
     per_charge = (
-        lines.where(kind.isin("TRANSFEROUT", "TRANSFERIN"))
-        .groupBy("claim_id", "charge_id")
+        lines.groupBy("claim_id", "charge_id")
         .agg(
             _sum0(F.when(kind == "TRANSFEROUT", F.coalesce(cast_money("transfers"), zero)).otherwise(zero)).alias("transferred_out"),
             _sum0(F.when(kind == "TRANSFERIN", F.coalesce(cast_money("amount"), zero)).otherwise(zero)).alias("transferred_in"),

@@ -63,3 +63,18 @@ def test_castability_report_lists_every_cast_column(spark):
     for r in rows:
         per_table[r.table_name] = per_table.get(r.table_name, 0) + 1
     assert per_table == {"patients": 7, "providers": 3, "encounters": 6, "claim_transactions": 17, "claims": 9}
+
+
+def test_a_hot_reference_is_joined_as_few_rows(spark):
+    """Counting by value comes before the join, and rows of a hot value get different salts."""
+    from careledger.operators.quality import orphans
+
+    child = spark.range(4000).selectExpr("if(id >= 0, 'p1', 'p2') AS patient_id", "cast(id AS string) AS encounter_id")
+    parents = spark.createDataFrame([("p2",)], "id string")
+    assert check_foreign_key(child, "visits", "patient_id", parents).first().violations == 4000
+    plan = check_foreign_key(child, "visits", "patient_id", parents)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("LeftAnti") < plan.rindex("Aggregate [")
+    bad = orphans(child, "patient_id", parents)
+    assert bad.count() == 4000
+    salted = bad._jdf.queryExecution().optimizedPlan().toString()
+    assert "encounter_id" in salted.split("xxhash64(")[1].split(")")[0]

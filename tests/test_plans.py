@@ -50,3 +50,16 @@ def test_patient_rows_never_go_through_an_unpartitioned_window(spark, name):
 def test_risk_rank_histogram_is_broadcast(spark):
     df = jobs.patient_clinical_risk(spark, data_dir("sf0.001"))
     assert "BroadcastHashJoin" in df._jdf.queryExecution().sparkPlan().toString()
+
+
+@pytest.mark.parametrize(
+    ("name", "wanted"),
+    [
+        ("payment_method_mix", "PAYMENT"), ("payment_lag", "PAYMENT"), ("procedure_revenue", "CHARGE"),
+        ("approx_charge_percentiles", "CHARGE"), ("transfer_mismatches", "TRANSFEROUT"), ("readmissions_30d", "inpatient"),
+    ],
+)
+def test_rows_are_filtered_where_they_are_read(spark, name, wanted):
+    """A filter reaches the scan only if it lies below the shuffle that removes copies."""
+    plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    assert any(wanted in filters for filters in re.findall(r"DataFilters: \[([^\n]*?)\], Format", plan)), plan

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -9,26 +11,25 @@ from pyspark.sql import functions as F
 from careledger import jobs
 from careledger.operators.graph import connected_components, pagerank
 from careledger.operators.sketches import approx_percentiles, heavy_hitters
-from careledger.plans import network
-from careledger.plans.warehouse import analytics_sql
+from careledger.plans import models, network
 from careledger.sources.raw import read_raw
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck
 
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
-def test_shared_pairs_match_duckdb(spark, dataset):
+def test_shared_pairs_match_duckdb(spark, built, dataset):
     raw = data_dir(dataset)
     assert_same_rows(
-        jobs.shared_patient_provider_pairs(spark, raw), duck(raw), analytics_sql(network.SHARED_PATIENT_PROVIDER_PAIRS_SQL)
+        jobs.shared_patient_provider_pairs(spark, raw), duck(raw, built(raw)), network.SHARED_PATIENT_PROVIDER_PAIRS_SQL
     )
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
-def test_referral_components_match_duckdb(spark, dataset):
+def test_referral_components_match_duckdb(spark, built, dataset):
     raw = data_dir(dataset)
     assert_same_rows(
-        jobs.provider_referral_components(spark, raw), duck(raw), analytics_sql(network.PROVIDER_REFERRAL_COMPONENTS_SQL)
+        jobs.provider_referral_components(spark, raw), duck(raw, built(raw)), network.PROVIDER_REFERRAL_COMPONENTS_SQL
     )
 
 
@@ -147,3 +148,26 @@ def test_forecast_months_follow_history(spark):
     assert {r.facility_location for r in rows} <= locations
     assert all(r.forecast_visits >= 0 for r in rows)
     assert min(r.period for r in rows).isoformat() == "2024-07-01"
+
+
+def test_forecast_counts_months_without_visits_as_zero(spark):
+    rows = [("Quiet", dt.date(2022, 7, 1), 12), ("Quiet", dt.date(2023, 7, 1), 12), (None, dt.date(2024, 6, 1), 5)]
+    rows += [("Steady", dt.date(2023 + m // 12, m % 12 + 1, 1), 7) for m in range(18)]
+    monthly = spark.createDataFrame(rows, "facility_location string, period date, visits long")
+    got = {}
+    for r in models.forecast_months(monthly, F.lit(dt.date(2024, 6, 1)), 3).collect():
+        got.setdefault(r.facility_location, {})[r.period.month] = r.forecast_visits
+    assert set(got) == {"Quiet", "Steady", None} and all(set(months) == {7, 8, 9} for months in got.values())
+    assert all(v == pytest.approx(7) for v in got["Steady"].values())
+    assert all(v == pytest.approx(5) for v in got[None].values())
+    # Visits come each July only.
+    assert got["Quiet"][7] > 9 and got["Quiet"][8] < 1 and got["Quiet"][9] < 1
+
+
+def test_forecast_of_known_months(spark):
+    """Forecasts of the last six months from those before, against what happened."""
+    raw = data_dir("sf0.01")
+    forecast = jobs.visit_volume_forecast(spark, raw, as_of="2023-12-31")
+    a = jobs.analytics(spark, raw)
+    total = a.fact_encounters.where("start_date between '2024-01-01' and '2024-06-30'").count()
+    assert forecast.agg(F.sum("forecast_visits")).first()[0] == pytest.approx(total, rel=0.35)
