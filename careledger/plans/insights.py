@@ -13,8 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from careledger.functions.columns import safe_divide
-from careledger.plans.measures import patient_age
+from careledger.functions.columns import as_of_date, safe_divide, year_diff
 from careledger.plans.warehouse import REPORTING_DATE
 
 
@@ -105,10 +104,9 @@ def demographic_profile(
 
     ``by`` may name any patient-summary column, ``age_decade`` or ``patient_age``.
     """
-    ages = patient_age(patient_summary, as_of).select(F.col("patient_id").alias("__pid"), "patient_age")
-    joined = patient_summary.join(ages, patient_summary["patient_id"] == ages["__pid"], "inner")
+    aged = patient_summary.withColumn("patient_age", year_diff("birth_date", as_of_date(as_of)))
     decade = (F.floor(F.col("patient_age") / 10) * 10).cast("int")
-    return joined.withColumn("age_decade", decade).groupBy(*by).agg(
+    return aged.withColumn("age_decade", decade).groupBy(*by).agg(
         F.count(F.lit(1)).alias("patients"),
         F.count("all_conditions").alias("with_disorder"),
         F.avg("lifetime_encounter_count").cast("double").alias("avg_visits"),

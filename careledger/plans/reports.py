@@ -32,10 +32,14 @@ def patient_summary(
     visits = fact_encounters.groupBy(F.col("patient_id").alias("__pid")).agg(
         F.count(F.lit(1)).alias("__visits")
     )
+    # Repeats are counted before the shuffle, so a patient with many rows sends each description once a task.
     disorders = (
         fact_conditions.where(ends_with("description", "(disorder)"))
-        .groupBy(F.col("patient_id").alias("__cid"))
-        .agg(F.expr("listagg(description, ', ') WITHIN GROUP (ORDER BY description)").alias("all_conditions"))
+        .groupBy(F.col("patient_id").alias("__cid"), "description")
+        .agg(F.count(F.lit(1)).cast("int").alias("__rows"))
+        .withColumn("__repeated", F.array_join(F.array_repeat("description", F.col("__rows")), ", "))
+        .groupBy("__cid")
+        .agg(F.expr("listagg(__repeated, ', ') WITHIN GROUP (ORDER BY description)").alias("all_conditions"))
     )
     p = dim_patients.select(
         F.col("id").alias("patient_id"),
@@ -73,9 +77,9 @@ def patient_clinical_risk(fact_conditions: DataFrame, dim_patients: DataFrame, s
         F.col("id").alias("__pid"),
         full_name("first_name", "middle_name", "last_name").alias("patient_full_name"),
     )
-    named = per_patient.join(names, per_patient["patient_id"] == names["__pid"], "left")
-    ranked = global_rank(named, "total_conditions", "clinical_risk_rank")
-    out = ranked.select(
+    ranked = global_rank(per_patient, "total_conditions", "clinical_risk_rank")
+    named = ranked.join(names, ranked["patient_id"] == names["__pid"], "left")
+    out = named.select(
         "patient_id",
         "patient_full_name",
         F.col("total_encounters").cast("long").alias("total_encounters"),
