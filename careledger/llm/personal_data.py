@@ -37,8 +37,8 @@ ROUNDS = 3
 #: Different values that a pattern needs, and the trust at which its values count.
 MIN_VALUES = 8
 MIN_TRUST = 0.7
-#: Patterns kept, those with the most values first.
-MAX_PATTERNS = 10_000
+#: Up to so many trusted patterns are sent to every task; more are joined.
+HELD_PATTERNS = 10_000
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -127,8 +127,8 @@ def _seeds(spans: str, score: float) -> Column:
     )
 
 
-def learn_patterns(docs: DataFrame) -> Column:
-    """The trusted patterns, as a constant array of words."""
+def learn_patterns(docs: DataFrame) -> DataFrame:
+    """``pattern``: the words after which values count as identifiers."""
     text = F.coalesce("text", F.lit(""))
     mentions = (
         docs.select(text.alias("text"))
@@ -152,9 +152,28 @@ def learn_patterns(docs: DataFrame) -> Column:
         scores = materialize(
             graph.join(trust, "pattern", "left").groupBy("value").agg(F.greatest(F.max("seed"), 1 - doubt).alias("score"))
         )
-    best = trust.orderBy(F.desc("values"), "pattern").limit(MAX_PATTERNS)
-    listed = best.agg(F.array_join(F.array_sort(F.collect_list("pattern")), " ")).first()[0]
-    return F.split(F.lit(listed), " ")
+    return trust.select("pattern")
+
+
+def _with_patterns(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``docs`` with ``patterns``: all trusted patterns, or those in the text where they are many."""
+    few = trusted.limit(HELD_PATTERNS + 1).agg(F.array_sort(F.collect_list("pattern"))).first()[0]
+    if len(few) <= HELD_PATTERNS:
+        return docs.withColumn("patterns", F.split(F.lit(" ".join(few)), " ") if few else F.array().cast("array<string>"))
+    text = F.coalesce("text", F.lit(""))
+    # Texts whose keys are equal by chance share their patterns, which does no harm: all are trusted.
+    met = (
+        docs.select(text.alias("text"))
+        .where(F.col("text").rlike("[0-9]"))
+        .select("text", _other_values(F.col("text"), format_spans(F.col("text"))).alias("others"))
+        .select(F.xxhash64("text").alias("text_key"), "text", F.explode("others.start").alias("start"))
+        .select("text_key", _pattern(F.col("text"), F.col("start")).alias("pattern"))
+        .distinct()
+        .join(trusted, "pattern")
+        .groupBy("text_key")
+        .agg(F.collect_set("pattern").alias("patterns"))
+    )
+    return docs.withColumn("text_key", F.xxhash64(text)).join(met, "text_key", "left").drop("text_key")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -163,16 +182,15 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     Places are code points, the end exclusive; ``kind`` counts through ``KINDS``.
     A null text is an empty one. Spans of one kind never overlap.
     """
-    patterns = learn_patterns(docs)
-    text = F.coalesce(docs["text"], F.lit(""))
+    text = F.coalesce("text", F.lit(""))
 
     def learnt(spans: Column) -> Column:
-        known = F.filter(_other_values(text, spans), lambda run: F.array_contains(patterns, _pattern(text, run["start"])))
+        known = F.filter(_other_values(text, spans), lambda run: F.array_contains("patterns", _pattern(text, run["start"])))
         named = F.transform(known, lambda run: _span(run, LEARNT))
         return F.array_sort(F.concat(spans, named))
 
     found = F.when(text.rlike("[0-9@]"), _with(format_spans(text), learnt)).otherwise(_no_spans())
-    return docs.withColumn("personal_data", found)
+    return _with_patterns(docs, learn_patterns(docs)).withColumn("personal_data", found).drop("patterns")
 
 
 def mask_personal_data(text: Column, spans: Column) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from careledger.llm import personal_data
 from careledger.llm.personal_data import KINDS, find_personal_data, keep_masked
 
 # All addresses and numbers here are made up.
@@ -61,3 +62,14 @@ def test_identifiers_after_trusted_words_are_learnt(spark, documents):
     texts = {r.doc_id: (r.text, r.n_chars) for r in masked.collect()}
     assert texts[0] == ("my login: <email> since", 23) and texts[100][0] == "My login: <id> since"
     assert keep_masked(spark, documents([]), "").count() == 0
+
+
+def test_all_trusted_words_count_however_many(documents, monkeypatch):
+    monkeypatch.setattr(personal_data, "HELD_PATTERNS", 1)
+    known = [(100 * k + i, f"my {word}: user{k}x{i}@mail.example.com since") for k, word in enumerate(("login", "member")) for i in range(20 + k)]
+    unseen = [(900, "my login: ZX-77341-Q since"), (901, "my member: QR-1185 since"), (902, "chapter 12 of the book"), (None, None)]
+    docs = documents(known + unseen + unseen[:1])
+    found = find_personal_data(docs)
+    assert found.columns == [*docs.columns, "personal_data"]
+    values = [(r.doc_id, [s.value for s in r.personal_data]) for r in found.collect() if r.doc_id is None or r.doc_id >= 900]
+    assert sorted(values, key=str) == [(900, ["ZX-77341-Q"]), (900, ["ZX-77341-Q"]), (901, ["QR-1185"]), (902, []), (None, [])]
