@@ -2,68 +2,118 @@
 
 A corpus is taken as a weighted graph: its nodes are runs of ``longest - 1``
 words, and each run of ``longest`` words is an edge between two overlapping
-nodes. Only these edges are counted in the texts; a piece of text that ends
-sooner leaves a shorter edge. Every shorter run is then counted from the graph:
-what flows out of its node, and the pieces that end there. Where most of a
-phrase's flow runs along one edge, the path is compacted: the longer phrase
-stands for the shorter one.
+nodes. Only these edges are counted in the texts; where a piece of text ends, or
+goes on with a pair of words too rare for any phrase, an edge stops short. Every
+shorter run is then counted from the graph: what flows out of its node, and the
+edges that end there. Where most of a phrase's flow runs along one edge, the
+path is compacted: the longer phrase stands for the shorter one.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from careledger.llm.marks import is_marked, mark_hashes
+from careledger.llm.words import mix, slices, text_buffers, word_spans
 from careledger.operators.materialize import materialize
 
-#: Different edges that a task holds before it passes their counts on.
+#: Different edges, or pairs of words, that a task holds before it passes their counts on.
 HELD = 400_000
-_BREAK = re.compile(rb"[.,;:!?\n-\r]")
+HELD_PAIRS = 4_000_000
+#: Size of the map of pairs that are frequent enough for a phrase: 16 MB.
+PAIR_BITS = 27
+#: Lower-cases A to Z and turns what parts pieces into line breaks.
+_PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9)
 #: Whole numbers up to 10**16, whose squares and products by a million still fit a decimal.
 _COUNT = "decimal(16,0)"
 
 
-def count_edges(docs: DataFrame, longest: int = 3) -> DataFrame:
-    """``lang, words, n``: runs of ``longest`` words, and shorter ones that end a piece of text.
+def count_edges(docs: DataFrame, least: int, longest: int = 3) -> DataFrame:
+    """``lang, words, n``: runs of ``longest`` words, and shorter ones where no phrase goes on.
 
     A to Z count as lower case, ``.,;:!?`` and line breaks part pieces, spaces
-    and tabs part words. A null ``lang`` is ``und``; a null text has no words.
+    and tabs part words. A run stops before a pair of words found fewer than
+    ``least`` times. A null ``lang`` is ``und``; a null text has no words.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text").where("text is not null")
-    found = texts.mapInArrow(partial(_edges, longest=longest, most=HELD), "lang string, words string, n long")
+    pairs = texts.mapInArrow(partial(_pairs, most=HELD_PAIRS), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    marks = mark_hashes(pairs.where(F.col("n") >= least), PAIR_BITS)
+    found = texts.mapInArrow(partial(_edges, longest=longest, most=HELD, marks=marks), "lang string, words string, n long")
     return found.groupBy("lang", "words").agg(F.sum("n").alias("n"))
 
 
-def _edges(batches: Iterator[pa.RecordBatch], longest: int, most: int) -> Iterator[pa.RecordBatch]:
+def _split(batch: pa.RecordBatch) -> Iterator[tuple[list[str], bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Runs of texts: their languages, plain bytes, each word's start and end, each text's first word,
+    whether the word after is of the same piece, and a hash of the two in their language.
+    """
+    for begin, end in slices(batch["text"]):
+        offsets, data = text_buffers(batch["text"].slice(begin, end - begin))
+        plain = data[offsets[0] : offsets[-1]].tobytes().translate(_PLAIN)
+        offsets = offsets - offsets[0]
+        texts = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(plain))
+        starts, ends, first, hashes = word_spans(texts)
+        langs = batch["lang"].slice(begin, end - begin).to_pylist()
+        breaks = np.flatnonzero(np.frombuffer(plain, np.uint8) == 10)
+        together = np.zeros(len(starts), bool)
+        together[:-1] = np.searchsorted(breaks, ends[:-1]) == np.searchsorted(breaks, starts[1:])
+        together[first[1:][first[1:] > 0] - 1] = False
+        seeds = np.array([crc32(lang.encode()) for lang in langs], np.uint64)
+        pairs = np.repeat(seeds, np.diff(first)) + hashes * np.uint64(0xD6E8FEB86659FD93)
+        pairs[:-1] ^= hashes[1:]
+        yield langs, plain, starts, ends, first, together, mix(pairs)
+
+
+def _pairs(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    held: list[np.ndarray] = [np.zeros(0, np.uint64)]
+
+    def counted() -> pa.RecordBatch:
+        found, counts = np.unique(np.concatenate(held), return_counts=True)
+        del held[1:]
+        return pa.record_batch({"pair": found.view(np.int64), "n": counts.astype(np.int64)})
+
+    for batch in batches:
+        for *_, together, pairs in _split(batch):
+            held.append(pairs[together])
+            if sum(map(len, held)) >= most:
+                yield counted()
+    yield counted()
+
+
+def _edges(batches: Iterator[pa.RecordBatch], longest: int, most: int, marks: Broadcast) -> Iterator[pa.RecordBatch]:
     held: dict[str, Counter] = {}
 
     def counted() -> Iterator[pa.RecordBatch]:
         for lang, edges in held.items():
-            # Runs that begin alike lie side by side, which packs the shuffle tighter.
-            names = sorted(edges)
-            yield pa.record_batch(
-                [pa.array([lang] * len(names), pa.string()), pa.array(names, pa.string()), pa.array([edges[x] for x in names], pa.int64())],
-                names=["lang", "words", "n"],
-            )
+            columns = [[lang] * len(edges), list(edges), list(edges.values())]
+            yield pa.record_batch([pa.array(*x) for x in zip(columns, (pa.string(), pa.string(), pa.int64()))], names=["lang", "words", "n"])
         held.clear()
 
     for batch in batches:
-        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.large_binary())):
-            edges = held.setdefault(lang, Counter())
-            for piece in _BREAK.split(text.as_py().lower()):
-                words = piece.split()
-                edges.update([b" ".join(words[at : at + longest]) for at in range(len(words))])
-                if len(edges) >= most:
-                    yield from counted()
-                    edges = held.setdefault(lang, Counter())
-        if sum(map(len, held.values())) >= most:
-            yield from counted()
+        for langs, plain, starts, ends, first, together, pairs in _split(batch):
+            onward = together & is_marked(marks.value, pairs)
+            odd = np.zeros(len(starts), bool)
+            odd[:-1] = (starts[1:] - ends[:-1] != 1) | (np.frombuffer(plain, np.uint8)[ends[:-1]] != 32)
+            last, spaced, goes_on = np.arange(len(starts)), np.zeros(len(starts), bool), onward.copy()
+            for step in range(1, longest):
+                spaced |= goes_on & odd[last]
+                last += goes_on
+                goes_on &= onward[last]
+            runs = [plain[a:b] for a, b in zip(starts.tolist(), ends[last].tolist())]
+            for at in np.flatnonzero(spaced).tolist():
+                runs[at] = b" ".join(runs[at].split())
+            for lang, a, b in zip(langs, first[:-1].tolist(), first[1:].tolist()):
+                held.setdefault(lang, Counter()).update(runs[a:b])
+            if sum(map(len, held.values())) >= most:
+                yield from counted()
     yield from counted()
 
 
@@ -78,8 +128,8 @@ def _size() -> Column:
 def derive_counts(edges: DataFrame, least: int, longest: int = 3) -> DataFrame:
     """``lang, words, n`` of every single word, and of longer runs found at least ``least`` times.
 
-    A run's count is what flows out of it along longer runs, plus the pieces
-    of text that end with it. Each step sums the counts of one length.
+    A run's count is what flows out of it along longer runs, plus the edges
+    that end with it. Each step sums the counts of one length.
     """
     counts = edges
     for size in range(longest - 1, 0, -1):
@@ -100,7 +150,7 @@ def mine_collocations(docs: DataFrame, least: int = 10, top: int = 2000, longest
     holds it and has at least ``percent`` of its count. Ties go to the larger
     ``a``, then to the phrase that sorts first by its bytes.
     """
-    words = materialize(derive_counts(count_edges(docs, longest), least, longest))
+    words = materialize(derive_counts(count_edges(docs, least, longest), least, longest))
     totals = words.where(~F.contains("words", F.lit(" "))).groupBy("lang").agg(F.sum("n").alias("total"))
     frequent = words.where(F.col("n") >= least)
     phrases = frequent.where(F.contains("words", F.lit(" ")))

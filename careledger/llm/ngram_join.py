@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careledger.llm.components import label_components
+from careledger.llm.marks import is_marked, mark_hashes
 from careledger.llm.words import Words, hash_shingles, hash_words, mix, slices
 from careledger.operators.materialize import materialize
 
@@ -36,8 +37,6 @@ FREQUENT = 20
 MOST_FREQUENT = 250_000
 #: Near copies compared at once in a task.
 BLOCK = 512
-#: Bits of the filter that tells tasks whose sets are asked for.
-FILTER_BITS = 25
 
 
 def link_near_duplicates(docs: DataFrame, words: int = 4, min_percent: int = 85) -> DataFrame:
@@ -180,7 +179,7 @@ def _links(texts: DataFrame, sets: DataFrame, words: int, percent: int) -> DataF
         .drop("last")
     )
     held = firsts.select("set", "n", "tokens").mapInArrow(
-        partial(_marked_tokens, marks=_bit_map(shared.select("token"))), "set long, n int, token long"
+        partial(_marked_tokens, marks=mark_hashes(shared.select("token"))), "set long, n int, token long"
     )
     met = materialize(held.join(shared, "token").distinct())
     prefixes = firsts.select("set", "n", "rare", "hashed", "rare_end", "hashed_end").dropDuplicates(["set"])
@@ -237,30 +236,11 @@ def _can_link(order: str, percent: int) -> F.Column:
     return (common > 0) & ((common + room) * (100 + percent) >= (F.col("a.n") + F.col("b.n")) * percent)
 
 
-def _bit_map(values: DataFrame) -> Broadcast:
-    """A bit map of fixed size that marks the leading bits of 64-bit hashes.
-
-    It lets tasks leave out rows that no join will want; the join that follows
-    drops the false hits.
-    """
-    at = F.shiftrightunsigned(F.col(values.columns[0]), 64 - FILTER_BITS).alias("at")
-    bits = values.select(at).selectExpr("at >> 5 AS cell", "shiftleft(1L, CAST(at & 31 AS INT)) AS mark")
-    cells = bits.groupBy("cell").agg(F.bit_or("mark").alias("marks")).toArrow()
-    marks = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
-    marks[cells["cell"].to_numpy()] = cells["marks"].to_numpy().astype(np.uint32)
-    return values.sparkSession.sparkContext.broadcast(marks)
-
-
-def _is_marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    at = hashes.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
-    return (marks[at >> np.uint64(5)] >> (at & np.uint64(31)).astype(np.uint32)) & np.uint32(1) == 1
-
-
 def _marked_tokens(batches: Iterator[pa.RecordBatch], marks: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         token = batch["tokens"].flatten().to_numpy()
         owner = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["tokens"]).to_numpy(zero_copy_only=False))
-        kept = _is_marked(marks.value, token)
+        kept = is_marked(marks.value, token)
         rows = pa.array(owner[kept])
         yield pa.record_batch([batch["set"].take(rows), batch["n"].take(rows), pa.array(token[kept])], names=["set", "n", "token"])
 
@@ -268,7 +248,7 @@ def _marked_tokens(batches: Iterator[pa.RecordBatch], marks: Broadcast) -> Itera
 def _full_sets(texts: DataFrame, asked: DataFrame, words: int) -> DataFrame:
     """``set, shingles`` (binary, sorted 64-bit hashes) of the sets in ``asked``."""
     found = texts.select("text").mapInArrow(
-        partial(_marked_sets, words=words, marks=_bit_map(asked)), "set long, shingles binary"
+        partial(_marked_sets, words=words, marks=mark_hashes(asked)), "set long, shingles binary"
     )
     return found.join(asked, "set", "left_semi").dropDuplicates(["set"])
 
@@ -278,7 +258,7 @@ def _marked_sets(batches: Iterator[pa.RecordBatch], words: int, marks: Broadcast
     for batch in batches:
         sets = list(_shingle_sets(batch["text"], words))
         ids = np.array([_set_id(one) for one in sets], np.uint64)
-        kept = [i for i in np.flatnonzero(_is_marked(marks.value, ids)).tolist() if len(sets[i])]
+        kept = [i for i in np.flatnonzero(is_marked(marks.value, ids)).tolist() if len(sets[i])]
         kept = [i for i in kept if ids[i] not in seen and not seen.add(ids[i])]
         yield pa.record_batch(
             {"set": ids[kept].view(np.int64), "shingles": pa.array([sets[i].tobytes() for i in kept], pa.binary())}

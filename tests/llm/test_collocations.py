@@ -57,6 +57,7 @@ def corpus(seed=2):
 @pytest.mark.parametrize("least, top, longest, percent, held", [(10, 2000, 3, 50, 400_000), (3, 7, 3, 50, 9), (4, 500, 4, 60, 400_000), (5, 50, 2, 50, 99)])
 def test_matches_plain_counts(spark, monkeypatch, least, top, longest, percent, held):
     monkeypatch.setattr(collocations, "HELD", held)
+    monkeypatch.setattr(collocations, "HELD_PAIRS", held)
     rows = corpus()
     docs = spark.createDataFrame([(*row, "made-up") for row in rows], "lang string, text string, words string")
     found = sorted(map(tuple, mine_collocations(docs, least, top, longest, percent).collect()))
