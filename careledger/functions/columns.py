@@ -27,6 +27,11 @@ def cast_date(c: ColumnOrName) -> Column:
     return _col(c).cast("date")
 
 
+def utc_date(c: ColumnOrName) -> Column:
+    """Calendar date in UTC of timestamp text with an offset, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c).cast("timestamp")) / 86400).cast("int"))
+
+
 def cast_money(c: ColumnOrName) -> Column:
     """Money text to ``decimal(12,2)``, rounding halves away from zero."""
     return _col(c).cast("decimal(12,2)")

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from careledger.operators import sketches
 from careledger.operators.materialize import materialize
-from careledger.plans import audit, clinical, insights, layers, measures, models, network, reports, revenue, utilization
+from careledger.plans import (
+    audit, capacity, clinical, insights, layers, measures, models, network, population, receivables, reports, revenue, utilization,
+)
 from careledger.sources import storage
 from careledger.plans.warehouse import REPORTING_DATE, AnalyticsTables, build_analytics
 from careledger.plans.warehouse import build_fact_claim_transactions as build_ledger
@@ -235,9 +237,37 @@ def patient_event_timeline(spark: SparkSession, raw_dir: str, as_of: AsOf = REPO
     return clinical.patient_event_timeline(a.fact_encounters, a.fact_conditions, a.fact_claims)
 
 
+def disorder_cooccurrence(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Pairs of disorders found in the same patients, against chance."""
+    a = analytics(spark, raw_dir, as_of)
+    return population.disorder_cooccurrence(a.fact_conditions, a.dim_patients)
+
+
+def age_adjusted_disorder_prevalence(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Prevalence of each disorder by race, as counted and at equal age."""
+    a = analytics(spark, raw_dir, as_of)
+    return population.age_adjusted_disorder_prevalence(a.fact_conditions, a.dim_patients, as_of)
+
+
 # ---------------------------------------------------------------- utilization
 
 
+def inpatient_census(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Inpatients in house per organization and day, with admissions and discharges."""
+    return capacity.inpatient_census(_inpatient_stays(spark, raw_dir, as_of), as_of)
+
+
+def visit_redistribution_plan(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Visits that overloaded providers hand to colleagues at the same location."""
+    return capacity.visit_redistribution_plan(provider_visits(spark, raw_dir, as_of))
+
+
+def visit_wait_times(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Estimated waits per provider where visits overlap."""
+    a = analytics(spark, raw_dir, as_of)
+    return capacity.visit_wait_times(read_raw(spark, raw_dir).encounters, a.fact_encounters)
+
+
 def visit_frequency_trend(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
     """Monthly visits, distinct patients and first-time patients."""
     return utilization.visit_frequency_trend(analytics(spark, raw_dir, as_of).fact_encounters)
@@ -352,6 +382,21 @@ def insurance_mix(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DAT
     return revenue.insurance_mix(analytics(spark, raw_dir, as_of).fact_claims)
 
 
+def claim_lifecycle(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each claim's way from its first bill to the day it was settled."""
+    return receivables.claim_lifecycle(read_raw(spark, raw_dir).claim_transactions)
+
+
+def receivables_rollforward(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each facility's unpaid money carried from month to month."""
+    return receivables.receivables_rollforward(read_raw(spark, raw_dir).claim_transactions)
+
+
+def expected_collections(spark: SparkSession, raw_dir: str, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+    """Cash still to come in each month from bills already sent."""
+    return receivables.expected_collections(read_raw(spark, raw_dir).claim_transactions, as_of)
+
+
 # ---------------------------------------------------------------- data-quality audits
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from careledger import jobs
-from careledger.plans import clinical, insights, revenue, utilization
+from careledger.plans import capacity, clinical, insights, population, receivables, revenue, utilization
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck
 
@@ -44,6 +44,13 @@ CASES = {
     "provider_revenue": (jobs.provider_revenue, revenue.PROVIDER_REVENUE_SQL),
     "procedure_revenue": (jobs.procedure_revenue, revenue.PROCEDURE_REVENUE_SQL),
     "claim_diagnosis_counts": (jobs.claim_diagnosis_counts, revenue.CLAIM_DIAGNOSIS_COUNTS_SQL),
+    "claim_lifecycle": (jobs.claim_lifecycle, receivables.CLAIM_LIFECYCLE_SQL),
+    "receivables_rollforward": (jobs.receivables_rollforward, receivables.RECEIVABLES_ROLLFORWARD_SQL),
+    "expected_collections": (jobs.expected_collections, receivables.EXPECTED_COLLECTIONS_SQL),
+    "inpatient_census": (jobs.inpatient_census, capacity.INPATIENT_CENSUS_SQL),
+    "visit_redistribution_plan": (jobs.visit_redistribution_plan, capacity.VISIT_REDISTRIBUTION_PLAN_SQL),
+    "disorder_cooccurrence": (jobs.disorder_cooccurrence, population.DISORDER_COOCCURRENCE_SQL),
+    "age_adjusted_disorder_prevalence": (jobs.age_adjusted_disorder_prevalence, population.AGE_ADJUSTED_DISORDER_PREVALENCE_SQL),
     "insurance_mix": (jobs.insurance_mix, revenue.INSURANCE_MIX_SQL),
 }
 
