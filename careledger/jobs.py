@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from careledger.operators import sketches
 from careledger.operators.materialize import materialize
 from careledger.plans import (
-    audit, capacity, clinical, insights, layers, measures, models, network, population, receivables, reports, revenue, utilization,
+    audit, capacity, clinical, declared, insights, layers, measures, models, network, population, quarantine, receivables,
+    reports, revenue, utilization,
 )
 from careledger.sources import storage
 from careledger.plans.warehouse import REPORTING_DATE, AnalyticsTables, build_analytics
@@ -467,6 +468,21 @@ def publish_report_views(
     return layers.publish_reports(spark, analytics(spark, raw_dir, as_of), database)
 
 
+def quarantine_and_publish(
+    spark: SparkSession, raw_dir: str, database: str = ANALYTICS_DATABASE, quarantine_database: str = "careledger_quarantine",
+    as_of: AsOf = REPORTING_DATE,
+) -> DataFrame:
+    """Publishes every cleaned row that breaks no rule and sets the others aside with their reason."""
+    return quarantine.quarantine_and_publish(spark, analytics(spark, raw_dir, as_of), database, quarantine_database)
+
+
+def insert_declared_tables(
+    spark: SparkSession, raw_dir: str, database: str = "careledger_declared", as_of: AsOf = REPORTING_DATE
+) -> DataFrame:
+    """Declares the typed patient, provider and encounter tables and fills them by column position."""
+    return declared.insert_declared_tables(spark, analytics(spark, raw_dir, as_of), database)
+
+
 def bucketed_fact_layout(
     spark: SparkSession, raw_dir: str, database: str = "careledger_layout", buckets: int = 16,
     as_of: AsOf = REPORTING_DATE,

@@ -44,7 +44,8 @@ def analytics_integrity_report(analytics: AnalyticsTables) -> DataFrame:
     return report.unionByName(total)
 
 
-def _key_text(cols: list[str]) -> F.Column:
+def key_text(cols: list[str]) -> F.Column:
+    """A key as text: its parts joined by ``|``, NULL as an empty part."""
     return F.concat_ws("|", *[F.coalesce(F.col(c), F.lit("")) for c in cols])
 
 
@@ -59,7 +60,7 @@ def primary_key_violations(raw: RawTables) -> DataFrame:
         ).withColumn("has_null", any_null(cols))
         parts.append(
             groups.where((F.col("copies") > 1) | F.col("has_null")).select(
-                F.lit(table).alias("table_name"), _key_text(cols).alias("key_value"),
+                F.lit(table).alias("table_name"), key_text(cols).alias("key_value"),
                 F.col("copies").cast("long"), F.col("distinct_rows").cast("long"), "has_null",
             )
         )
@@ -94,7 +95,7 @@ def foreign_key_violations(raw: RawTables) -> DataFrame:
         child = raw.table(table).select(*dict.fromkeys(keys + [fk]))
         bad = orphans(child, fk, raw.table(parent))
         parts.append(
-            bad.groupBy(_key_text(keys).alias("child_key"), F.col(fk).alias("missing_value"))
+            bad.groupBy(key_text(keys).alias("child_key"), F.col(fk).alias("missing_value"))
             .agg(F.count(F.lit(1)).alias("copies"))
             .select(F.lit(table).alias("table_name"), F.lit(fk).alias("column_name"), "child_key", "missing_value", "copies")
         )

@@ -98,6 +98,14 @@ def _publish_views(spark: SparkSession, database: str, folders: dict[str, str])
     return spark.createDataFrame(counts, "view_name string, rows bigint")
 
 
+def publish_written(spark: SparkSession, database: str, written: AnalyticsTables, folders: dict[str, str]) -> None:
+    """Points the tables of ``database`` at fully written folders, and the report views at reports on them."""
+    reports_written = _write_reports(written, database)
+    for name, folder in folders.items():
+        point_table(spark, f"{database}.{name}", folder)
+    _publish_views(spark, database, reports_written)
+
+
 def refresh_warehouse(
     spark: SparkSession,
     csv_dir: str,
@@ -127,10 +135,7 @@ def refresh_warehouse(
     total = report.where(F.col("rule") == "total").agg(F.sum("violations")).first()[0] or 0
     status = "published" if total == 0 else "blocked"
     if status == "published":
-        reports_written = _write_reports(written, layers.analytics)
-        for name, folder in folders.items():
-            point_table(spark, f"{layers.analytics}.{name}", folder)
-        _publish_views(spark, layers.analytics, reports_written)
+        publish_written(spark, layers.analytics, written, folders)
     rows = [(name, written.table(name).count(), status) for name in ANALYTICS_ORDER]
     return spark.createDataFrame(rows, "table_name string, rows bigint, status string")
 

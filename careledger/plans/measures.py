@@ -51,16 +51,23 @@ def collection_rate(outstanding: DataFrame, by: Sequence[str | Column] = ()) ->
 def sliced_revenue_totals(outstanding: DataFrame) -> DataFrame:
     """Claims, billed, paid, due balance and collection rate per service year, plus a total row.
 
-    ``rollup`` evaluates the year rows and the grand total (service_year NULL)
-    in one aggregation.
+    The total (service_year NULL) adds up the year rows; without any claims it
+    is the only row.
     """
     year = F.year("service_date").cast("int").alias("service_year")
     zero = F.lit(0).cast("decimal(22,2)")
-    agg = outstanding.rollup(year).agg(
+    years = outstanding.groupBy(year).agg(
         F.count(F.lit(1)).alias("claims"),
         F.coalesce(_total("total_billed_amount"), zero).alias("billed"),
         F.coalesce(_total("total_amount_paid"), zero).alias("paid"),
     )
+    total = years.agg(
+        F.lit(None).cast("int").alias("service_year"),
+        F.coalesce(F.sum("claims"), F.lit(0)).alias("claims"),
+        F.coalesce(_total("billed"), zero).alias("billed"),
+        F.coalesce(_total("paid"), zero).alias("paid"),
+    )
+    agg = years.unionByName(total)
     return agg.select(
         "service_year",
         "claims",

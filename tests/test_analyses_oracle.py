@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from careledger import jobs
-from careledger.plans import capacity, clinical, insights, population, receivables, revenue, utilization
+from careledger.plans import capacity, clinical, insights, population, quarantine, receivables, revenue, utilization
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck
 
@@ -51,6 +51,7 @@ CASES = {
     "visit_redistribution_plan": (jobs.visit_redistribution_plan, capacity.VISIT_REDISTRIBUTION_PLAN_SQL),
     "disorder_cooccurrence": (jobs.disorder_cooccurrence, population.DISORDER_COOCCURRENCE_SQL),
     "age_adjusted_disorder_prevalence": (jobs.age_adjusted_disorder_prevalence, population.AGE_ADJUSTED_DISORDER_PREVALENCE_SQL),
+    "quarantine_and_publish": (jobs.quarantine_and_publish, quarantine.QUARANTINE_SQL),
     "insurance_mix": (jobs.insurance_mix, revenue.INSURANCE_MIX_SQL),
 }
 
