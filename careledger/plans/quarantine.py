@@ -69,10 +69,11 @@ def quarantine_and_publish(spark: SparkSession, built: AnalyticsTables, database
     bad: dict[str, str] = {}
     published: dict[str, DataFrame] = {}
     for name in ANALYTICS_ORDER:
-        # Bad rows are few; the good ones are written once and never moved.
+        # Judging reads a table's keys and references several times, so it is built only once.
+        rows = spark.read.parquet(write_version(built.table(name), f"{quarantine}.{name}"))
         folder = fresh_folder(spark, f"{database}.{name}")
-        judge_rows(name, built.table(name), published).write.partitionBy("reason").parquet(folder)
-        judged = spark.read.schema(_with_reason(built.table(name))).parquet(folder)
+        judge_rows(name, rows, published).write.partitionBy("reason").parquet(folder)
+        judged = spark.read.schema(_with_reason(rows)).parquet(folder)
         bad[name] = write_version(judged.where(F.col("reason") != GOOD), f"{quarantine}.{name}")
         good[name] = f"{folder}/reason={GOOD}"
         if judged.where(F.col("reason") == GOOD).isEmpty():
