@@ -36,7 +36,7 @@ PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{
 ASCII_PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"""
 #: Past these letters the ``regex`` module and the tokenizer may know different versions of Unicode.
 OTHER_SCRIPTS = "[\u0530-\u1fff\u2070-\U0010ffff]"
-#: Pre-tokens remembered by a task.
+#: Pre-tokens remembered at a time.
 REMEMBERED = 250_000
 #: Words over so many bytes are merged with a heap.
 LONG_WORD = 64
@@ -247,14 +247,19 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, RUN)
 
 
-def _count(batches: Iterator[pa.RecordBatch], tokenizer: Broadcast) -> Iterator[pa.RecordBatch]:
+@lru_cache(maxsize=1)
+def piece_counter(tokenizer: str):
+    """What splits texts and counts pieces, and the counts met before; a worker process keeps them from task to task."""
     from tokenizers import Tokenizer, pre_tokenizers
 
-    split = PreTokens(tokenizer.value).split
-    library = Tokenizer.from_str(tokenizer.value)
+    library = Tokenizer.from_str(tokenizer)
     # Pre-tokens come cut already.
     library.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-    pieces: dict[str, int] = {}
+    return PreTokens(tokenizer).split, library, {}
+
+
+def _count(batches: Iterator[pa.RecordBatch], tokenizer: Broadcast) -> Iterator[pa.RecordBatch]:
+    split, library, pieces = piece_counter(tokenizer.value)
     for batch in _runs(batches):
         frequencies = [Counter(split(text)) if text else {} for text in batch["text"].to_pylist()]
         if len(pieces) > REMEMBERED:
@@ -265,8 +270,14 @@ def _count(batches: Iterator[pa.RecordBatch], tokenizer: Broadcast) -> Iterator[
         yield pa.record_batch([batch["doc_id"], batch["n_bytes"], pa.array(totals, pa.int64())], names=["doc_id", "n_bytes", "n_tokens"])
 
 
+@lru_cache(maxsize=1)
+def merging(tokenizer: str) -> tuple[PreTokens, Merges]:
+    """The split and merges of a tokenizer, which a worker process keeps from task to task."""
+    return PreTokens(tokenizer), Merges(json.loads(tokenizer))
+
+
 def _encode(batches: Iterator[pa.RecordBatch], tokenizer: Broadcast) -> Iterator[pa.RecordBatch]:
-    pre_tokens, merges = PreTokens(tokenizer.value), Merges(json.loads(tokenizer.value))
+    pre_tokens, merges = merging(tokenizer.value)
     special = {name: np.int32(number).tobytes() for name, number in pre_tokens.special.items()}
     known: dict[str, bytes] = dict(special)
     for batch in _runs(batches):
@@ -282,7 +293,7 @@ def _encode(batches: Iterator[pa.RecordBatch], tokenizer: Broadcast) -> Iterator
 
 
 def _decode(batches: Iterator[pa.RecordBatch], tokenizer: Broadcast) -> Iterator[pa.RecordBatch]:
-    texts = np.array(Merges(json.loads(tokenizer.value)).texts, object)
+    texts = np.array(merging(tokenizer.value)[1].texts, object)
     for batch in _runs(batches):
         parts = texts[batch["ids"].flatten().to_numpy()].tolist()
         ends = np.cumsum(pc.fill_null(pc.list_value_length(batch["ids"]), 0).to_numpy()).tolist()

@@ -17,7 +17,7 @@ import os
 import struct
 import uuid
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +25,15 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from careledger.llm.bpe import REMEMBERED, load_tokenizer
+from careledger.llm.bpe import load_tokenizer
 
 BLOCK = 4096
 #: Ids of a segment, unless one document has more.
 SEGMENT = 1 << 17
 #: Share of a block's ids that its width must fit.
 FITTING = 0.98
+#: Words that a worker remembers.
+REMEMBERED = 500_000
 _HEAD = struct.Struct("<IHBH")
 
 
@@ -93,8 +95,11 @@ def read_token_ids(spark: SparkSession, path: str) -> DataFrame:
     return placed.mapInArrow(_documents, "doc_id long, start long, n_tokens long, ids binary")
 
 
-def _word_encoder(tokenizer: str) -> Callable[[list[bytes]], list[bytes]]:
-    """Encodes words apart, but plain ASCII ones many to a call and less a final comma or full stop.
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer: str) -> tuple[Callable[[list[bytes]], list[bytes]], dict[bytes, bytes]]:
+    """What encodes words, and the ids of words met before; a worker process keeps both from task to task.
+
+    Encodes words apart, but plain ASCII ones many to a call and less a final comma or full stop.
 
     The vocabulary marks the last token of a run of letters with ``</w>``.
     """
@@ -123,12 +128,11 @@ def _word_encoder(tokenizer: str) -> Callable[[list[bytes]], list[bytes]]:
             known[core] + signs[sign] if core in known else whole[word].tobytes() for word, (core, sign) in zip(words, parts)
         ]
 
-    return encode
+    return encode, {}
 
 
 def _segments(batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, end_id: int) -> Iterator[pa.RecordBatch]:
-    encode = _word_encoder(tokenizer.value)
-    known: dict[bytes, bytes] = {}
+    encode, known = word_encoder(tokenizer.value)
     end = np.uint32(end_id).tobytes()
     part = TaskContext.get().partitionId()
     first, size, doc_ids, held = 0, 0, [], []

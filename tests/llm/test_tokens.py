@@ -10,8 +10,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from careledger.llm.bpe import count_tokens, decode_documents, encode_documents
-from careledger.llm.token_files import BLOCK, pack_block, read_token_ids, unpack_block, write_token_ids
+from careledger.llm.bpe import count_tokens, decode_documents, encode_documents, merging, piece_counter
+from careledger.llm.token_files import BLOCK, pack_block, read_token_ids, unpack_block, word_encoder, write_token_ids
 
 
 def tokenizer(name):
@@ -76,3 +76,18 @@ def test_files(spark, documents, texts, tmp_path):
         start += len(ids)
     write_token_ids(documents([]), path, f"{tmp_path}/none")
     assert read_token_ids(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_a_worker_keeps_one_tokenizer():
+    """Tasks that follow one another in a worker must not leave a tokenizer each behind."""
+    def memory():
+        with open("/proc/self/statm") as file:
+            return int(file.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    for name, make in (("word_bpe_49k.json", word_encoder), ("byte_bpe_50k.json", piece_counter), ("byte_bpe_50k.json", merging)):
+        with open(tokenizer(name), encoding="utf-8") as file:
+            text = file.read()
+        kept, before = make(text), memory()
+        # Each task gets its own copy of the file's text.
+        assert all(make(text.encode().decode()) is kept for task in range(30))
+        assert memory() - before < 50_000_000
