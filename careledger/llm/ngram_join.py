@@ -183,6 +183,7 @@ def _links(texts: DataFrame, sets: DataFrame, words: int, percent: int) -> DataF
     )
     met = materialize(held.join(shared, "token").distinct())
     prefixes = firsts.select("set", "n", "rare", "hashed", "rare_end", "hashed_end").dropDuplicates(["set"])
+    prefixes = prefixes.withColumn("repeats", F.greatest(*[F.size(x) - F.size(F.array_distinct(x)) for x in ("rare", "hashed")]))
     spokes = met.where("set <> centre").select("centre", "set").distinct()
     # Members that resemble the centre are near copies of one text: they are compared in tasks.
     spokes = materialize(
@@ -233,6 +234,8 @@ def _can_link(order: str, percent: int) -> F.Column:
     room = F.when(F.col(f"a.{order}_end") < F.col(f"b.{order}_end"), a).when(
         F.col(f"a.{order}_end") > F.col(f"b.{order}_end"), b
     ).otherwise(F.greatest(a, b))
+    # Tokens that fell on the same 32 bits count once in the intersection.
+    common = common + F.greatest("a.repeats", "b.repeats")
     return (common > 0) & ((common + room) * (100 + percent) >= (F.col("a.n") + F.col("b.n")) * percent)
 
 
@@ -278,18 +281,55 @@ def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
 
 
 def _near_links(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links among the members of each centre, compared block against block."""
+    """Links among the members of each centre.
+
+    Members are compared in blocks, each with the centre among them. Those that
+    hang together with the centre already share a component; only the others
+    meet the members of the other blocks.
+    """
     sizes = near.groupBy("centre").agg(F.ceil(F.count("*") / F.lit(BLOCK)).cast("int").alias("blocks"))
-    placed = near.join(sizes, "centre").withColumn("block", F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int"))
-    # Block i meets each block j once, in the task of (centre, smaller, larger).
-    spread = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "centre", "set", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    own = F.when(F.col("set") != F.col("centre"), F.array(F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")))
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    placed = near.join(sizes, "centre").withColumn("block", F.explode(F.coalesce(own, every)))
+    found = materialize(
+        placed.select("centre", "set", "block").join(sets, "set").groupBy("centre", "block")
+        .applyInArrow(lambda key, group: _link_members(key, group, percent), "src long, dst long, centre long, block int")
     )
-    return (
-        spread.join(sets, "set")
-        .groupBy("centre", "low", "high")
+    # A row without a link names a member that does not hang together with its centre.
+    apart = found.where("dst is null").select("centre", F.col("src").alias("set"), F.col("block").alias("home"))
+    homes = apart.select("centre", "home").distinct()
+    others = placed.where("blocks > 1 and set <> centre").select("centre", "set", "block").join(homes, "centre").where("block <> home")
+    visits = apart.join(sizes, "centre").withColumn("block", F.explode(every)).where("block <> home")
+    across = (
+        others.select("centre", "home", "block", "set").union(visits.select("centre", "home", "block", "set"))
+        .join(sets, "set")
+        .groupBy("centre", "home", "block")
         .applyInArrow(lambda group: _link_block(group, percent), "src long, dst long")
     )
+    return found.where("dst is not null").select("src", "dst").union(across)
+
+
+def _link_members(key: tuple, group: pa.Table, percent: int) -> pa.Table:
+    """Links within a block, and a row without ``dst`` for each member that they don't join to the centre."""
+    links = _link_block(group, percent)
+    centre, block = key[0].as_py(), key[1].as_py()
+    joined, size = {centre}, 0
+    pairs = list(zip(links["src"].to_pylist(), links["dst"].to_pylist()))
+    while len(joined) > size:
+        size = len(joined)
+        for pair in pairs:
+            if not joined.isdisjoint(pair):
+                joined.update(pair)
+    apart = [x for x in group["set"].to_pylist() if x not in joined]
+    rows = len(pairs) + len(apart)
+    return pa.table(
+        {
+            "src": pa.array([a for a, _ in pairs] + apart, pa.int64()),
+            "dst": pa.array([b for _, b in pairs] + [None] * len(apart), pa.int64()),
+            "centre": pa.array([centre] * rows, pa.int64()),
+            "block": pa.array([block] * rows, pa.int32()),
+        }
+    )
 
 
 def _link_block(group: pa.Table, percent: int) -> pa.Table:

@@ -46,9 +46,10 @@ def corpus(seed=3):
     return [(i * 7 % 1009, text) for i, text in enumerate(texts)]
 
 
-@pytest.mark.parametrize("size, percent, frequent", [(4, 85, 20), (5, 80, 3)])
-def test_components_match_all_pairs(documents, monkeypatch, size, percent, frequent):
+@pytest.mark.parametrize("size, percent, frequent, block", [(4, 85, 20, 512), (5, 80, 3, 512), (4, 85, 20, 4), (3, 90, 3, 2)])
+def test_components_match_all_pairs(documents, monkeypatch, size, percent, frequent, block):
     monkeypatch.setattr(ngram_join, "FREQUENT", frequent)
+    monkeypatch.setattr(ngram_join, "BLOCK", block)
     rows = corpus()
     rows.append(rows[0])
     found = link_near_duplicates(documents(rows), size, percent).drop("text_key").collect()
