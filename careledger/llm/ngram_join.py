@@ -368,7 +368,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     linked = materialize(link_near_duplicates(docs, words=5, min_percent=80))
     kept = linked.where("doc_id <=> component_id").groupBy("doc_id", "text_key").agg(F.count("*").alias("rows"))
     one = kept.select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_text"))
-    same = docs["doc_id"].eqNullSafe(F.col("kept_id")) & (F.xxhash64(docs["text"]) == F.col("kept_text"))
+    same = docs["doc_id"].eqNullSafe(one["kept_id"]) & (F.xxhash64(docs["text"]) == one["kept_text"])
     left = docs.join(one, same, "left_semi")
     # Only a table that repeats its rows needs the texts grouped.
     return left.dropDuplicates(["doc_id", "text"]) if kept.where("rows > 1").limit(1).count() else left

@@ -232,5 +232,7 @@ def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def keep_masked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document with its personal data masked and ``n_chars`` to match."""
-    masked = find_personal_data(docs).withColumn("text", mask_personal_data(F.col("text"), F.col("personal_data")))
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    packed = docs.select("text", F.struct("*").alias("document"))
+    masked = find_personal_data(packed).select("document", mask_personal_data(F.col("text"), F.col("personal_data")).alias("masked"))
+    new = {"text": F.col("masked"), "n_chars": F.length("masked").cast(docs.schema["n_chars"].dataType)}
+    return masked.select(*[new.get(c, F.col("document")[c]).alias(c) for c in docs.columns])

@@ -162,5 +162,6 @@ def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass the quality rules."""
-    return rate_documents(docs, _trusted(spark, sf_dir)).where("quality.kept").select(docs.columns)
+    """The documents that pass the quality rules, with their own columns whatever these are called."""
+    packed = docs.select("doc_id", "text", F.struct("*").alias("document"))
+    return rate_documents(packed, _trusted(spark, sf_dir)).where("quality.kept").select("document.*")
