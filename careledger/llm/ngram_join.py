@@ -37,6 +37,8 @@ FREQUENT = 20
 MOST_FREQUENT = 250_000
 #: Near copies compared at once in a task.
 BLOCK = 512
+#: Up to so many rows of ids are sent to every task, which spares the sets a shuffle.
+BROADCAST_ROWS = 1_000_000
 
 
 def link_near_duplicates(docs: DataFrame, words: int = 4, min_percent: int = 85) -> DataFrame:
@@ -212,7 +214,7 @@ def _links(texts: DataFrame, sets: DataFrame, words: int, percent: int) -> DataF
     asked = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).union(near.select("set")).distinct()
     sets = materialize(_full_sets(texts, asked, words))
     one, other = sets.toDF("a", "left"), sets.toDF("b", "right")
-    compared = pairs.join(one, "a").join(other, "b").mapInArrow(partial(_compare, percent=percent), "src long, dst long")
+    compared = one.join(_sent(pairs), "a").join(other, "b").mapInArrow(partial(_compare, percent=percent), "src long, dst long")
     return compared.union(_near_links(near, sets, percent))
 
 
@@ -280,6 +282,11 @@ def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
         yield pa.record_batch([kept["a"], kept["b"]], names=["src", "dst"])
 
 
+def _sent(ids: DataFrame) -> DataFrame:
+    """A written table of ids, marked to be broadcast if it is small."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
+
+
 def _near_links(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links among the members of each centre.
 
@@ -290,9 +297,9 @@ def _near_links(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     sizes = near.groupBy("centre").agg(F.ceil(F.count("*") / F.lit(BLOCK)).cast("int").alias("blocks"))
     own = F.when(F.col("set") != F.col("centre"), F.array(F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")))
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
-    placed = near.join(sizes, "centre").withColumn("block", F.explode(F.coalesce(own, every)))
+    placed = materialize(near.join(sizes, "centre").withColumn("block", F.explode(F.coalesce(own, every))))
     found = materialize(
-        placed.select("centre", "set", "block").join(sets, "set").groupBy("centre", "block")
+        sets.join(_sent(placed.select("centre", "set", "block")), "set").groupBy("centre", "block")
         .applyInArrow(lambda key, group: _link_members(key, group, percent), "src long, dst long, centre long, block int")
     )
     # A row without a link names a member that does not hang together with its centre.
@@ -300,13 +307,10 @@ def _near_links(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     homes = apart.select("centre", "home").distinct()
     others = placed.where("blocks > 1 and set <> centre").select("centre", "set", "block").join(homes, "centre").where("block <> home")
     visits = apart.join(sizes, "centre").withColumn("block", F.explode(every)).where("block <> home")
-    across = (
-        others.select("centre", "home", "block", "set").union(visits.select("centre", "home", "block", "set"))
-        .join(sets, "set")
-        .groupBy("centre", "home", "block")
-        .applyInArrow(lambda group: _link_block(group, percent), "src long, dst long")
-    )
-    return found.where("dst is not null").select("src", "dst").union(across)
+    met = [x.select("centre", "home", "block", "set") for x in (others, visits)]
+    across = sets.join(_sent(materialize(met[0].union(met[1]))), "set").groupBy("centre", "home", "block")
+    linked = across.applyInArrow(lambda group: _link_block(group, percent), "src long, dst long")
+    return found.where("dst is not null").select("src", "dst").union(linked)
 
 
 def _link_members(key: tuple, group: pa.Table, percent: int) -> pa.Table:

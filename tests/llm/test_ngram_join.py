@@ -50,6 +50,7 @@ def corpus(seed=3):
 def test_components_match_all_pairs(documents, monkeypatch, size, percent, frequent, block):
     monkeypatch.setattr(ngram_join, "FREQUENT", frequent)
     monkeypatch.setattr(ngram_join, "BLOCK", block)
+    monkeypatch.setattr(ngram_join, "BROADCAST_ROWS", 1_000_000 if block > 2 else 0)
     rows = corpus()
     rows.append(rows[0])
     found = link_near_duplicates(documents(rows), size, percent).drop("text_key").collect()
