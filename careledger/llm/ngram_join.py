@@ -221,7 +221,7 @@ def _links(texts: DataFrame, sets: DataFrame, words: int, percent: int) -> DataF
 def _with_prefixes(pairs: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Pairs of set ids with both sides' prefixes, as structs ``a`` and ``b``."""
     side = prefixes.select("set", F.struct(*prefixes.columns).alias("side"))
-    first = pairs.join(side.toDF("a", "one"), "a").select("b", "one")
+    first = side.toDF("a", "one").join(_sent(materialize(pairs)), "a").select("b", "one")
     return first.join(side.toDF("b", "other"), "b").select(F.col("one").alias("a"), F.col("other").alias("b"))
 
 
