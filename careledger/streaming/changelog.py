@@ -2,16 +2,12 @@
 
 Without a transactional table format, an upsert that rewrites the whole
 target for every batch costs the target's size per batch. Here each batch of
-new or replaced rows is written once as its own version folder, and a version
-counts only after its commit marker is written. Readers resolve every key to
-its row from the greatest committed version (merge on read); ``compact``
-folds all versions into one when the change log grows long.
-
-Writing a version is idempotent: a replayed batch overwrites its own folder
-with the same rows, so restarts never duplicate a key. A compaction writes the
-table as of its last committed version to a folder of its own; readers start
-from it and skip the versions it holds, so reading cost stops growing with the
-number of merged batches and no batch number is used up.
+new or replaced rows is written once, in a folder named for its number, and
+readers take every key's row from the last batch that has it. A batch counts
+once its number is noted as committed, so a half-written one is never read.
+
+Writing a batch is idempotent: a replayed batch overwrites its own folder
+with the same rows, so restarts never duplicate a key.
 """
 
 from __future__ import annotations
@@ -34,7 +30,6 @@ class ChangelogTable:
         self.path = path
         self.key = list(key)
         self.commits = os.path.join(path, "_commits")
-        self.compactions = os.path.join(path, "_compactions")
 
     def _version_path(self, version: int) -> str:
         return os.path.join(self.path, f"{VERSION}={version}")
@@ -54,12 +49,6 @@ class ChangelogTable:
         found = self._read(self.commits, f"{VERSION} long")
         return self.spark.createDataFrame([], f"{VERSION} long") if found is None else found
 
-    def base_version(self) -> int:
-        """The last version that a compaction holds, or -1."""
-        found = self._read(self.compactions, f"{VERSION} long")
-        value = None if found is None else found.agg(F.max(VERSION)).first()[0]
-        return -1 if value is None else int(value)
-
     def committed_versions(self) -> set[int]:
         """The committed version numbers; one small row per merged batch."""
         return {r[0] for r in self.committed().distinct().collect()}
@@ -84,24 +73,9 @@ class ChangelogTable:
             if schema is None:
                 raise ValueError(f"{self.path} is empty: its columns must be given")
             return self.spark.createDataFrame([], schema)
-        base = self.base_version()
-        versions = F.broadcast(self.committed().where(F.col(VERSION) > base).distinct())
-        live = changes.where(F.col(VERSION) > base).join(versions, VERSION, "left_semi")
-        if base >= 0:
-            folded = self.spark.read.parquet(self._compacted_path(base)).withColumn(VERSION, F.lit(base).cast("long"))
-            live = live.unionByName(folded)
+        live = changes.join(F.broadcast(self.committed().distinct()), VERSION, "left_semi")
         values = [c for c in live.columns if c not in self.key and c != VERSION]
         latest = live.groupBy(*self.key).agg(
             F.max_by(F.struct(*[F.col(c) for c in values]), F.col(VERSION)).alias("__row")
         )
         return latest.select(*self.key, *[F.col(f"__row.{c}").alias(c) for c in values])
-
-    def _compacted_path(self, version: int) -> str:
-        return os.path.join(self.path, "_compacted", str(version))
-
-    def compact(self) -> None:
-        """Folds the committed versions into one folder; readers then skip theirs."""
-        last = max(self.committed_versions(), default=-1)
-        if last > self.base_version():
-            self.current().write.mode("overwrite").parquet(self._compacted_path(last))
-            self.spark.createDataFrame([(last,)], f"{VERSION} long").write.mode("append").parquet(self.compactions)

@@ -129,17 +129,15 @@ def test_encounter_refresh_equals_full_build(spark, tmp_path):
     assert _rows(out) == _rows(jobs.build_fact_encounters(spark, raw_dir))
 
 
-def test_changelog_compaction_keeps_the_table(spark, tmp_path):
+def test_changelog_keeps_the_last_row_of_each_key(spark, tmp_path):
     t = ChangelogTable(spark, str(tmp_path / "t"), ["k"])
     t.upsert(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v long"), 0)
-    t.upsert(spark.createDataFrame([("b", 2), ("c", 2)], "k string, v long"), 1)
-    before = _rows(t.current())
-    t.compact()
-    assert t.base_version() == 1
-    assert _rows(t.current()) == before == [("a", 1), ("b", 2), ("c", 2)]
-    t.upsert(spark.createDataFrame([("a", 3)], "k string, v long"), 2)  # the next batch
-    assert _rows(t.current()) == [("a", 3), ("b", 2), ("c", 2)]
-    t.compact()
+    for _ in range(2):  # a replayed batch changes nothing
+        t.upsert(spark.createDataFrame([("b", 2), ("c", 2)], "k string, v long"), 1)
+        assert _rows(t.current()) == [("a", 1), ("b", 2), ("c", 2)]
+    t.upsert(spark.createDataFrame([("a", 3)], "k string, v long"), 2)
+    # A batch that was written but never noted as committed doesn't count.
+    spark.createDataFrame([("a", 9)], "k string, v long").write.parquet(str(tmp_path / "t" / "version=3"))
     assert _rows(t.current()) == [("a", 3), ("b", 2), ("c", 2)]
 
 
