@@ -7,12 +7,14 @@ per-violation listing, never the tables themselves.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careledger.functions.columns import as_of_date, cast_date, strip_digits
-from careledger.operators.quality import any_null, castability, integrity_report, null_counts, orphans
+from careledger.operators.materialize import materialize
+from careledger.operators.quality import any_null, castability, integrity_report, null_counts
 from careledger.operators.relational import anti_join_salted, join_salted, semi_join_salted, top_keys
 from careledger.plans.warehouse import REPORTING_DATE, AnalyticsTables, kept_encounter_ids, kept_patient_ids
 from careledger.schemas import (
@@ -85,24 +87,36 @@ def required_field_nulls(raw: RawTables) -> DataFrame:
 # References listed for quarantine: the raw rules plus ledger lines to their claim.
 QUARANTINE_REFERENCES = RAW_REFERENCES + [("claim_transactions", "claim_id", "claims")]
 CHILD_KEYS = {t: cols for t, cols in RAW_PRIMARY_KEYS}
+#: Up to so many missing values are sent to every task, which spares the child rows a shuffle.
+BROADCAST_VALUES = 200_000
 
 
 def foreign_key_violations(raw: RawTables) -> DataFrame:
-    """Every raw child row whose non-NULL reference has no parent, once per distinct occurrence."""
-    parts = []
-    for table, fk, parent in QUARANTINE_REFERENCES:
-        keys = CHILD_KEYS[table]
-        child = raw.table(table).select(*dict.fromkeys(keys + [fk]))
-        bad = orphans(child, fk, raw.table(parent))
-        parts.append(
-            bad.groupBy(key_text(keys).alias("child_key"), F.col(fk).alias("missing_value"))
-            .agg(F.count(F.lit(1)).alias("copies"))
-            .select(F.lit(table).alias("table_name"), F.lit(fk).alias("column_name"), "child_key", "missing_value", "copies")
+    """Every raw child row whose non-NULL reference has no parent, once per distinct occurrence.
+
+    All references are checked together: one count over referenced values and
+    parent ids finds the values without a parent, and only these meet the child
+    rows. No list of parent ids is ever gathered on the driver.
+    """
+    children = reduce(DataFrame.unionByName, [
+        raw.table(table).where(F.col(fk).isNotNull()).select(
+            F.lit(table).alias("table_name"), F.lit(fk).alias("column_name"), F.lit(parent).alias("parent"),
+            key_text(CHILD_KEYS[table]).alias("child_key"), F.col(fk).alias("missing_value"),
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        for table, fk, parent in QUARANTINE_REFERENCES
+    ])
+    parents = reduce(DataFrame.unionByName, [
+        raw.table(parent).select(F.lit(parent).alias("parent"), F.col("id").alias("missing_value"), F.lit(True).alias("known"))
+        for parent in dict.fromkeys(parent for _, _, parent in QUARANTINE_REFERENCES)
+    ])
+    value = ["parent", "missing_value"]
+    values = children.select(*value, F.lit(False).alias("known")).unionByName(parents)
+    missing = materialize(values.groupBy(*value).agg(F.bool_or("known").alias("known")).where("not known").drop("known"))
+    return (
+        children.join(F.broadcast(missing) if missing.count() <= BROADCAST_VALUES else missing, value)
+        .groupBy("table_name", "column_name", "child_key", "missing_value")
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
 
 
 def castability_report(raw: RawTables) -> DataFrame:

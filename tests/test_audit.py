@@ -7,6 +7,7 @@ import pytest
 from careledger import jobs
 from careledger.operators.quality import castability, check_foreign_key, check_not_null, check_primary_key
 from careledger.plans import audit
+from careledger.sources.raw import read_raw
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck
 
@@ -78,3 +79,9 @@ def test_a_hot_reference_is_joined_as_few_rows(spark):
     assert bad.count() == 4000
     salted = bad._jdf.queryExecution().optimizedPlan().toString()
     assert "encounter_id" in salted.split("xxhash64(")[1].split(")")[0]
+
+
+def test_all_references_are_looked_up_at_once(spark):
+    """However many references there are, the rows without a parent are found by a single join."""
+    plan = audit.foreign_key_violations(read_raw(spark, data_dir("sf0.001")))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1
