@@ -25,8 +25,6 @@ from pyspark.sql import functions as F
 from careledger.llm.ngram_join import link_near_duplicates
 from careledger.operators.materialize import materialize
 
-#: Labelled documents that are learnt from, in order of a hash of their id.
-MAX_LABELLED = 20_000
 #: Log-likelihood ratio from which a sign's lean to toxic documents is no accident.
 MIN_EVIDENCE = 18.0
 #: Share of the toxic documents that a sign must be in.
@@ -163,15 +161,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Fits the letters and signs on up to ``MAX_LABELLED`` documents with a ``toxic`` label."""
+    """Fits the letters and signs on all documents with a ``toxic`` label."""
     chosen = (
         labels.where("doc_id is not null and toxic is not null")
         .groupBy(F.col("doc_id").alias("labelled_id"))
         .agg(F.max("toxic").alias("toxic"))
-        .orderBy(F.xxhash64("labelled_id"), "labelled_id")
-        .limit(MAX_LABELLED)
     )
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id")).select("text", "toxic")
+    texts = docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("labelled_id")).select("text", "toxic")
     texts = share_among_copies(texts)
     counted = texts.mapInArrow(_letter_counts, "run string, found long").groupBy("run").agg(F.sum("found").alias("found"))
     runs = counted.toArrow()
@@ -196,7 +192,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 
 def share_among_copies(texts: DataFrame) -> DataFrame:
-    """``text, toxic, part`` for every row of ``texts``, which are few enough to send their keys to every task.
+    """``text, toxic, part`` for every row of ``texts``.
 
     Copies would make a sign of every word they share, so near copies with the
     same label add up to one document: ``part`` is what each counts for.
@@ -206,34 +202,48 @@ def share_among_copies(texts: DataFrame) -> DataFrame:
     members = texts.groupBy("doc_id", "toxic").agg(F.count("*").alias("rows")).join(groups, "doc_id")
     sizes = members.groupBy("component_id", "toxic").agg(F.sum("rows").alias("size"))
     parts = materialize(members.join(sizes, ["component_id", "toxic"]).select("doc_id", "toxic", (1 / F.col("size")).alias("part")))
-    return texts.join(F.broadcast(parts), ["doc_id", "toxic"]).select("text", "toxic", "part")
+    return texts.join(parts, ["doc_id", "toxic"]).select("text", "toxic", "part")
 
 
 def _letter_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     words: Counter[str] = Counter()
+
+    def counted() -> pa.RecordBatch:
+        runs: dict[str, int] = defaultdict(int)
+        for word, n in words.items():
+            line = "^" + word + "$"
+            for at in range(1, len(line)):
+                for length in range(min(3, at) + 1):
+                    runs[line[at - length : at]] += n
+                    runs[line[at - length : at + 1] + "\n"] += n
+        return pa.record_batch({"run": pa.array(list(runs), pa.string()), "found": pa.array(list(runs.values()), pa.int64())})
+
     for batch in batches:
         for text in batch["text"].to_pylist():
             words.update({x for x in (_EDGE.sub("", w) for w in (text or "").lower().split()) if x.isalpha()})
-    runs: dict[str, int] = defaultdict(int)
-    for word, n in words.items():
-        line = "^" + word + "$"
-        for at in range(1, len(line)):
-            for length in range(min(3, at) + 1):
-                runs[line[at - length : at]] += n
-                runs[line[at - length : at + 1] + "\n"] += n
-    yield pa.record_batch({"run": pa.array(list(runs), pa.string()), "found": pa.array(list(runs.values()), pa.int64())})
+            if len(words) > REMEMBERED:
+                yield counted()
+                words.clear()
+    yield counted()
 
 
 def _sign_counts(batches: Iterator[pa.RecordBatch], letters: Broadcast) -> Iterator[pa.RecordBatch]:
     reader = Reader(letters.value)
     counts: dict[tuple[bool, float], Counter[str]] = defaultdict(Counter)
+
+    def counted() -> Iterator[pa.RecordBatch]:
+        for (toxic, part), found in counts.items():
+            times = np.fromiter(found.values(), float, len(found)) * part
+            yield pa.record_batch({"sign": pa.array(list(found), pa.string()), "toxic": times * toxic, "clean": times * (not toxic)})
+
     for batch in batches:
         for text, toxic, part in zip(*(batch[name].to_pylist() for name in ("text", "toxic", "part"))):
             words = {meant for word in set(reader.words(text or "")) for meant in reader.read(word).split()}
             counts[toxic > 0, part].update({sign for word in words for sign in signs_of(word)})
-    for (toxic, part), found in counts.items():
-        times = np.fromiter(found.values(), float, len(found)) * part
-        yield pa.record_batch({"sign": pa.array(list(found), pa.string()), "toxic": times * toxic, "clean": times * (not toxic)})
+        if sum(map(len, counts.values())) > REMEMBERED:
+            yield from counted()
+            counts.clear()
+    yield from counted()
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import zlib
 
@@ -72,6 +73,14 @@ def test_near_copies_with_the_same_label_add_up_to_one(spark):
     assert sorted((r.toxic, round(r.part, 6)) for r in found) == [(0, 1.0), (0, 1.0), *[(1, 0.333333)] * 3, (1, 1.0)]
 
 
+def test_every_labelled_document_is_learnt_from(spark):
+    rows = spark.range(0, 21_000, 1, 4)
+    docs = rows.selectExpr("id AS doc_id", "concat('text', id) AS text")
+    model = learn_toxicity(docs, rows.selectExpr("id AS doc_id", "int(id % 10 = 0) AS toxic"))
+    share = 2100.5 / 21_002
+    assert abs(model.prior - math.log(share / (1 - share))) < 1e-9
+
+
 def test_empty_tables(spark, documents):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert score_toxicity(documents([]), none).count() == 0
