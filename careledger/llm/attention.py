@@ -23,8 +23,9 @@ CLASSES = 64
 WIDTH = 16
 #: Windows scored at a time.
 WINDOWS = 512
-#: Each pass over a text learns from a window at every so many tokens, and from one at least.
-STRIDE = 64
+#: Times that a corpus is learnt from. Each pass takes other windows, and together they score every token.
+PASSES = 2
+STRIDE = PASSES * STEP
 #: Windows in a step of learning.
 BATCH = 256
 #: The most frequent tokens, whose places beside a token tell its class.
@@ -189,7 +190,8 @@ def start_model(classes: np.ndarray, follows: np.ndarray, seed: int = 0) -> Atte
 def training_windows(rows: list[np.ndarray], phase: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``context, hidden, targets`` of windows from every text, given as classes of its tokens.
 
-    ``phase`` moves the windows, so that each pass sees others.
+    Windows begin at every ``STRIDE`` tokens, and ``phase`` moves them. Those of
+    ``phase`` 0, ``STEP`` and so on, up to ``STRIDE``, score every token.
     """
     padded = [np.concatenate((np.full(STEP, -1), [CLASSES], row, np.full(STEP, -1))) for row in rows]
     line = np.concatenate(padded)

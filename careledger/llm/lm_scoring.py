@@ -19,14 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careledger.llm.attention import (
-    CLASSES, NEIGHBOURS, AttentionModel, Learner, group_tokens, neighbour_cells, start_model,
+    CLASSES, NEIGHBOURS, PASSES, STEP, AttentionModel, Learner, group_tokens, neighbour_cells, start_model,
 )
 from careledger.llm.bpe import REMEMBERED, byte_level_tokenizer, load_tokenizer
 from careledger.llm.words import hash_words, slices
 from careledger.operators.materialize import materialize
 
-#: Times that the attention weights are learnt in all tasks and averaged, each time from other windows.
-PASSES = 2
 #: Tokens that a task counts or learns from at once.
 CHUNK = 1_000_000
 #: A task learns from so many tokens or more, in at least so many steps: a small corpus is read repeatedly.
@@ -157,7 +155,7 @@ def _learn(
 ) -> Iterator[pa.RecordBatch]:
     """The weights that a task's texts lead to, times the number of its tokens."""
     learner = Learner(weights, seed=number)
-    phase, tokens = number * 37, 0
+    phase, tokens = number * STEP, 0
     held = []
     for texts in _chunks(batches):
         rows = [classes[np.frombuffer(text, np.uint16)] for text in texts]

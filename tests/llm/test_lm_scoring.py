@@ -74,8 +74,8 @@ def test_each_token_is_scored_once_in_its_window():
     model = model_of(texts, 60)
     learner = attention.Learner(model.weights)
     learner.learn([model.classes[text] for text in texts], phase=5)
-    # One window of each text, and one more at every 64 tokens.
-    assert len(attention.training_windows([model.classes[text] for text in texts], 5)[0]) == 5 + 4
+    # One window of each text, and one more at every 16 tokens.
+    assert len(attention.training_windows([model.classes[text] for text in texts], 5)[0]) == 4 + 3 + 13
     model.weights = learner.weights
     together = model.score(np.concatenate(texts), np.array([len(t) for t in texts]))
     for text, score in zip(texts, together):
@@ -111,6 +111,14 @@ def test_shares_and_learning():
     assert model.score(held, lengths).sum() > 0.97 * before
 
 
+def test_all_passes_together_learn_every_token():
+    for length in [*range(1, 40), 200]:
+        row = np.arange(length)  # more classes than there are, so that each token is told apart
+        row[row >= attention.CLASSES] += 1
+        passes = [attention.training_windows([row], number * attention.STEP)[2] for number in range(attention.PASSES)]
+        assert set(row) <= set(np.concatenate(passes).ravel()), length
+
+
 def test_gradients():
     pick = np.random.default_rng(0)
     model = attention.start_model(np.arange(70) % attention.CLASSES, np.ones((attention.CLASSES + 1, 70)))
