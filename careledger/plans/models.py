@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careledger.functions.columns import as_of_date, cast_date, cast_money, ends_with, title_case
+from careledger.operators.materialize import materialize
 from careledger.plans.revenue import claim_current_balance
 from careledger.plans.warehouse import REPORTING_DATE
 
@@ -41,7 +42,9 @@ def _fit_classifier(
 
     Gradient-boosted trees by default; ``linear`` fits a regularised logistic
     regression, which generalises better when only a few features carry signal.
+    Training and scoring read the rows many times, so they are built only once.
     """
+    data = materialize(data)
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep") for c in categorical]
     encoder = OneHotEncoder(
         inputCols=[f"{c}__idx" for c in categorical], outputCols=[f"{c}__vec" for c in categorical], handleInvalid="keep"

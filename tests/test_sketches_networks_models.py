@@ -171,3 +171,20 @@ def test_forecast_of_known_months(spark):
     a = jobs.analytics(spark, raw)
     total = a.fact_encounters.where("start_date between '2024-01-01' and '2024-06-30'").count()
     assert forecast.agg(F.sum("forecast_visits")).first()[0] == pytest.approx(total, rel=0.35)
+
+
+def test_models_build_their_rows_once(spark):
+    from pyspark.sql import functions as F
+
+    from careledger.plans.models import _fit_classifier
+
+    built = spark.sparkContext.accumulator(0)
+
+    def count(value: int) -> float:
+        built.add(1)
+        return float(value % 7)
+
+    rows = spark.range(0, 400, 1, 2).select(F.hex("id").alias("key"), F.udf(count, "double")("id").alias("x"), (F.col("id") % 2).cast("double").alias("label"))
+    scored, _ = _fit_classifier(rows, ["x"], [], "key", linear=True)
+    assert scored.count() == 400 and scored.agg(F.max("score")).first()[0] <= 1
+    assert built.value == 400
