@@ -234,6 +234,8 @@ def patient_segments(
             _num("total_cost").alias("total_cost"), _num("due_balance").alias("due_balance"),
         )
     )
+    # Scaling and clustering read the features many times, so these are built only once.
+    feats = materialize(feats)
     names = ["visits", "conditions", "disorders", "total_cost", "due_balance"]
     logged = feats.select("*", *[F.log1p(F.greatest(F.col(c), F.lit(0.0))).alias(f"__l{i}") for i, c in enumerate(names)])
     assembled = VectorAssembler(inputCols=[f"__l{i}" for i in range(len(names))], outputCol="__raw").transform(logged)
