@@ -30,6 +30,9 @@ READ_OPTIONS = {
     "enforceSchema": "true",
 }
 
+#: Rows of one part of an export, at most: quoted newlines keep a part from being split when it is read.
+ROWS_PER_PART = 200_000
+
 WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -56,7 +59,7 @@ def read_export(spark: SparkSession, path: str, table: str, multi_line: bool = T
 
 def write_export(df: DataFrame, path: str) -> None:
     """Writes a raw table as a comma-separated export in the same dialect (a folder of parts)."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**WRITE_OPTIONS).option("maxRecordsPerFile", ROWS_PER_PART).csv(path)
 
 
 def export_paths(csv_dir: str) -> dict[str, str]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import os
 
 import pytest
 
@@ -240,3 +241,10 @@ def test_totals_without_any_claims(spark, tmp_path):
     raw = write_raw(spark, str(tmp_path / "raw"), {})
     rows = [tuple(r) for r in jobs.sliced_revenue_totals(spark, raw).collect()]
     assert rows == [(None, 0, 0, 0, 0, 0.0)]
+
+
+def test_large_exports_are_written_in_parts(spark, scratch_dir):
+    """A part can't be split when it is read, so one partition of many rows becomes several parts."""
+    path = os.path.join(scratch_dir, "ids.csv")
+    write_export(spark.range(0, 450_000, 1, 1), path)
+    assert len([name for name in os.listdir(path) if name.endswith(".csv")]) == 3
