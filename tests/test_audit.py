@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from careledger import jobs
 from careledger.operators.quality import castability, check_foreign_key, check_not_null, check_primary_key
 from careledger.plans import audit
-from careledger.sources.raw import read_raw
+from careledger.schemas import RAW_COLUMNS, raw_schema
+from careledger.sources.raw import RawTables
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck
 
@@ -83,5 +85,8 @@ def test_a_hot_reference_is_joined_as_few_rows(spark):
 
 def test_all_references_are_looked_up_at_once(spark):
     """However many references there are, the rows without a parent are found by a single join."""
-    plan = audit.foreign_key_violations(read_raw(spark, data_dir("sf0.001")))._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("Join ") == 1
+    tables = {name: spark.createDataFrame([["x"] * len(columns)], raw_schema(name)) for name, columns in RAW_COLUMNS.items()}
+    tables["claims"] = tables["claims"].withColumn("patient_id", F.lit("gone"))
+    found = audit.foreign_key_violations(RawTables(**tables))
+    assert [tuple(r) for r in found.collect()] == [("claims", "patient_id", "x", "gone", 1)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
