@@ -99,30 +99,15 @@ def stream_super_utilizer_alerts(
     return writer.start()
 
 
-def _daily_state_fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    ids, patients = (set(state.get[0]), set(state.get[1])) if state.exists else (set(), set())
-    for pdf in batches:
-        ids.update(pdf["id"].tolist())
-        patients.update(p for p in pdf["patient"].tolist() if p is not None)
-    state.update((sorted(ids), sorted(patients)))
-    yield pd.DataFrame(
-        {"provider": [key[0]], "visit_day": [key[1]], "part": [key[2]], "visits": [len(ids)], "patients": [len(patients)]}
-    )
-
-
 def daily_visit_counts(visits: DataFrame, parts: int = DAILY_PARTS) -> DataFrame:
     """Distinct visits and patients per (provider, day of start, patient hash part); stream or batch."""
-    ship(sys.modules[__name__])
     keyed = visits.select(
         "provider", cast_date("start").alias("visit_day"),
         F.pmod(F.xxhash64("patient"), F.lit(parts)).cast("int").alias("part"), "id", "patient",
     )
-    return keyed.groupBy("provider", "visit_day", "part").applyInPandasWithState(
-        _daily_state_fn,
-        "provider string, visit_day date, part int, visits long, patients long",
-        "ids array<string>, patients array<string>",
-        "update",
-        GroupStateTimeout.NoTimeout,
+    return keyed.groupBy("provider", "visit_day", "part").agg(
+        F.size(F.collect_set("id")).cast("long").alias("visits"),
+        F.size(F.collect_set("patient")).cast("long").alias("patients"),
     )
 
 

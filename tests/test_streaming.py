@@ -149,3 +149,10 @@ def test_changelog_raises_read_errors(spark, tmp_path):
         part.write_bytes(b"made up: no Parquet")
     with pytest.raises(Exception):
         t.committed_versions()
+
+
+def test_daily_counts_are_kept_by_spark_itself(spark):
+    rows = [("v1", "p1", "2024-01-02T03:00:00Z", "d"), ("v1", "p1", "2024-01-02T03:00:00Z", "d"), ("v2", None, "2024-01-02T09:00:00Z", "d")]
+    counts = visits.daily_visit_counts(spark.createDataFrame(rows, "id string, patient string, start string, provider string"))
+    assert [r[2:] for r in visits.daily_totals(counts).collect()] == [(2, 1)]
+    assert "Pandas" not in counts._jdf.queryExecution().executedPlan().toString()
