@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -129,6 +131,27 @@ def drop_orphans(
     return out
 
 
+def likely_members(df: DataFrame, column: str, hashes: DataFrame, bits: int = 26) -> DataFrame:
+    """Rows of ``df`` whose 64-bit hash in ``column`` may be among ``hashes`` (one column).
+
+    No row that is among them is left out, and a few others get through by
+    chance, so an exact join must follow. Every task gets a map of ``2 ** bits``
+    bits, whatever the number of hashes, and no row of ``df`` is shuffled.
+    """
+    def cell(c: str) -> str:
+        return f"CAST(shiftrightunsigned({c}, {70 - bits}) AS INT)"
+
+    def mark(c: str) -> str:
+        return f"shiftleft(1L, CAST(shiftrightunsigned({c}, {64 - bits}) & 63 AS INT))"
+
+    name = hashes.columns[0]
+    found = hashes.selectExpr(f"{cell(name)} AS cell", f"{mark(name)} AS mark").groupBy("cell").agg(F.bit_or("mark").alias("mark")).toArrow()
+    marks = np.zeros(1 << (bits - 6), np.int64)
+    marks[found["cell"].to_numpy()] = found["mark"].to_numpy()
+    row = df.sparkSession.createDataFrame(pa.table({"__marks": pa.array([marks])}))
+    return df.join(F.broadcast(row), F.expr(f"(get(__marks, {cell(column)}) & {mark(column)}) <> 0"), "left_semi")
+
+
 def global_rank(df: DataFrame, score: str, rank_col: str = "rank") -> DataFrame:
     """Competition rank by ``score`` descending (ties share a rank, then a gap: 1, 1, 3).
 

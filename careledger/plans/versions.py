@@ -2,7 +2,8 @@
 
 A figure that shifts after a refresh can be traced to the rows behind it. Two
 versions are compared by key and row hash, which reads and shuffles a few
-numbers per row; only rows that differ are then looked up whole.
+numbers per row; only rows that differ are then looked up whole. A bit map sorts
+out nearly all others before anything moves.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from careledger.operators.materialize import materialize
+from careledger.operators.relational import likely_members
 from careledger.plans.audit import key_text
 from careledger.plans.warehouse import ANALYTICS_ORDER, AnalyticsTables
 from careledger.schemas import ANALYTICS_PRIMARY_KEYS
@@ -73,7 +76,8 @@ def changed_rows(older: DataFrame, newer: DataFrame, key: list[str]) -> DataFram
     def hashed(df: DataFrame, sign: int) -> DataFrame:
         return df.select(*[F.col(c).alias(p) for c, p in zip(key, parts)], F.xxhash64(*newer.columns).alias("hash"), F.lit(sign).alias("sign"))
 
-    surplus = hashed(newer, 1).unionByName(hashed(older, -1)).groupBy(*parts, "hash").agg(F.sum("sign").alias("surplus")).where("surplus <> 0")
+    sums = hashed(newer, 1).unionByName(hashed(older, -1)).groupBy(*parts, "hash").agg(F.sum("sign").alias("surplus"))
+    surplus = materialize(sums.where("surplus <> 0"))
 
     def unpaired(df: DataFrame, sign: int, name: str) -> DataFrame:
         rows = df.select(key_text(key).alias("row_key"), row.alias(name), F.xxhash64(*newer.columns).alias("row_hash"), *[F.col(c).alias(f"own_{p}") for c, p in zip(key, parts)])
@@ -81,7 +85,7 @@ def changed_rows(older: DataFrame, newer: DataFrame, key: list[str]) -> DataFram
         same = F.col("hash") == F.col("row_hash")
         for p in parts:
             same = same & F.col(p).eqNullSafe(F.col(f"own_{p}"))
-        found = rows.join(own, same).dropDuplicates([*parts, "hash"])
+        found = likely_members(rows, "row_hash", own.select("hash")).join(own, same).dropDuplicates([*parts, "hash"])
         copies = found.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.abs("surplus"))))
         place = F.row_number().over(Window.partitionBy(*parts).orderBy("hash", "copy"))
         return copies.select(*[F.col(p).alias(f"{name}_{p}") for p in parts], place.alias(f"{name}_place"), F.col("row_key").alias(f"{name}_key"), name)

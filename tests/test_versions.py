@@ -61,3 +61,13 @@ def test_versions_stay_readable_until_dropped(spark, tmp_path):
     assert RefreshVersions(spark, "kept_versions").drop_before(1) == []
     assert versions.drop_before(2) == [1] and versions.numbers() == [2]
     assert not any(map(os.path.exists, folders)) and new.dim_patients.count() == 4
+
+
+def test_bit_map_keeps_every_member_and_few_others(spark):
+    from careledger.operators.relational import likely_members
+
+    rows = spark.range(100_000).selectExpr("id", "xxhash64(id) AS hash")
+    wanted = rows.where("id % 100 = 0")
+    found = {r.id for r in likely_members(rows, "hash", wanted.select("hash")).collect()}
+    assert set(range(0, 100_000, 100)) <= found and len(found) < 1100
+    assert likely_members(rows, "hash", wanted.where("id < 0").select("hash")).isEmpty()
