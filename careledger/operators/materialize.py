@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: Spark's setting that removes a query's shuffle files as soon as the query ends.
 DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: A lookup table of up to so many rows is sent to every task.
+LOOKUP_ROWS = 500_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -31,3 +34,13 @@ def materialize(df: DataFrame) -> DataFrame:
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out
+
+
+def lookup(df: DataFrame) -> DataFrame:
+    """Materialises a table that larger rows are joined to, and has Spark send it to every task if it is small.
+
+    How few rows a filter leaves of an aggregate shows only once they are there.
+    Not knowing it, Spark would shuffle whole rows to meet a handful of keys.
+    """
+    out = materialize(df)
+    return F.broadcast(out) if out.count() <= LOOKUP_ROWS else out

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careledger.operators.materialize import lookup
 from careledger.operators.quality import any_null
 from careledger.plans import audit
 from careledger.plans.layers import publish_written
@@ -30,12 +31,13 @@ def judge_rows(table: str, rows: DataFrame, published: dict[str, DataFrame]) ->
     ``published``, which holds the parents judged before. ``none``: the row is good.
 
     Repeated keys and missing references are found on distinct values, so what a
-    busy patient adds to the joins is one flag.
+    busy patient adds to the joins is one flag. They are few as a rule, and then go to
+    the rows rather than the rows to them.
     """
     key = KEYS[table]
     required = [column for of, column in ANALYTICS_REQUIRED if of == table]
     repeated = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
-    flagged = rows.join(repeated.withColumn("repeated", F.lit(True)).drop("copies"), key, "left")
+    flagged = rows.join(lookup(repeated.withColumn("repeated", F.lit(True)).drop("copies")), key, "left")
     missing = F.lit(False)
     for number, (of, column, parent) in enumerate(ANALYTICS_REFERENCES):
         if of != table:
@@ -43,7 +45,7 @@ def judge_rows(table: str, rows: DataFrame, published: dict[str, DataFrame]) ->
         flag, value = f"missing_{number}", f"value_{number}"
         named = rows.select(F.col(column).alias(value)).where(F.col(value).isNotNull()).distinct()
         absent = named.join(published[parent], named[value] == published[parent]["id"], "left_anti")
-        flagged = flagged.join(absent.withColumn(flag, F.lit(True)), F.col(column) == F.col(value), "left")
+        flagged = flagged.join(lookup(absent.withColumn(flag, F.lit(True))), F.col(column) == F.col(value), "left")
         missing = missing | F.col(flag).isNotNull()
     reason = (
         F.when(any_null([*key, *required]), "null")
