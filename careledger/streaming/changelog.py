@@ -14,11 +14,15 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careledger.operators.materialize import lookup
+
 VERSION = "version"
 
 
@@ -64,8 +68,8 @@ class ChangelogTable:
     def current(self, schema: str | None = None) -> DataFrame:
         """The table now: each key's row from its greatest committed version.
 
-        Resolving a key is a ``max_by`` aggregation, which combines partially
-        before the shuffle; the committed-version list is one row per batch.
+        Only keys that several versions hold are resolved. They are found by key
+        and version alone, so rows of all other keys are read where they lie.
         """
         columns = None if schema is None else f"{schema}, {VERSION} long"
         changes = self._read(self.path, columns)
@@ -74,8 +78,9 @@ class ChangelogTable:
                 raise ValueError(f"{self.path} is empty: its columns must be given")
             return self.spark.createDataFrame([], schema)
         live = changes.join(F.broadcast(self.committed().distinct()), VERSION, "left_semi")
-        values = [c for c in live.columns if c not in self.key and c != VERSION]
-        latest = live.groupBy(*self.key).agg(
-            F.max_by(F.struct(*[F.col(c) for c in values]), F.col(VERSION)).alias("__row")
-        )
-        return latest.select(*self.key, *[F.col(f"__row.{c}").alias(c) for c in values])
+        names = {c: f"__key_{place}" for place, c in enumerate(self.key)}
+        versions = live.groupBy(*self.key).agg(F.max(VERSION).alias("__latest"), F.count(F.lit(1)).alias("__versions"))
+        again = lookup(versions.where("__versions > 1").select(*[F.col(c).alias(n) for c, n in names.items()], "__latest"))
+        same = reduce(and_, [F.col(c).eqNullSafe(F.col(n)) for c, n in names.items()])
+        latest = live.join(again, same, "left").where(F.col("__latest").isNull() | (F.col(VERSION) == F.col("__latest")))
+        return latest.select(*self.key, *[c for c in live.columns if c not in self.key and c != VERSION])

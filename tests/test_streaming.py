@@ -156,3 +156,17 @@ def test_daily_counts_are_kept_by_spark_itself(spark):
     counts = visits.daily_visit_counts(spark.createDataFrame(rows, "id string, patient string, start string, provider string"))
     assert [r[2:] for r in visits.daily_totals(counts).collect()] == [(2, 1)]
     assert "Pandas" not in counts._jdf.queryExecution().executedPlan().toString()
+
+
+def test_changelog_leaves_rows_of_a_single_version_where_they_are(spark, tmp_path):
+    table = ChangelogTable(spark, str(tmp_path / "t"), ["k"])
+    table.upsert(spark.createDataFrame([("a", 1), (None, 1)], "k string, v int"), 0)
+    table.upsert(spark.createDataFrame([("b", 2), (None, 2)], "k string, v int"), 1)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        now = table.current()
+        assert {tuple(r) for r in now.collect()} == {("a", 1), ("b", 2), (None, 2)}
+        assert "hashpartitioning(k" not in now._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
