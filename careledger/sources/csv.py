@@ -57,9 +57,9 @@ def read_export(spark: SparkSession, path: str, table: str, multi_line: bool = T
     )
 
 
-def write_export(df: DataFrame, path: str) -> None:
-    """Writes a raw table as a comma-separated export in the same dialect (a folder of parts)."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).option("maxRecordsPerFile", ROWS_PER_PART).csv(path)
+def write_export(df: DataFrame, path: str, compression: str = "none") -> None:
+    """Writes a raw table as a comma-separated export in the same dialect (a folder of parts, ``gzip`` if asked for)."""
+    df.write.mode("overwrite").options(**WRITE_OPTIONS).option("maxRecordsPerFile", ROWS_PER_PART).csv(path, compression=compression)
 
 
 def export_paths(csv_dir: str) -> dict[str, str]:
