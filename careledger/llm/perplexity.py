@@ -1,12 +1,12 @@
 """A quality classifier: perplexity under a Kneser-Ney model of trusted text.
 
-The model predicts each byte's symbol (64 kinds: letters, signs, parts of other
+Common words are predicted from the word before, by counts of word pairs over
+all trusted documents (see ``word_pairs``). All else is spelled out: a second
+model predicts each byte's symbol (64 kinds: letters, signs, parts of other
 letters) from the three before it, with interpolated modified Kneser-Ney
-smoothing over counts of all trusted documents. A word that repeats the one
-before counts as a single rare symbol. With so few symbols all conditional
-probabilities fit a table of fixed size, which meets the documents in their own
-tasks. Documents above a quantile of the trusted ones' perplexity go, quantiles
-taken language by language.
+smoothing. A word that repeats the one before counts as a single rare symbol.
+Documents above a quantile of the trusted ones' perplexity go, quantiles taken
+language by language.
 """
 
 from __future__ import annotations
@@ -20,6 +20,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careledger.llm.word_pairs import (
+    WORD_BITS, discounts, find_pairs, frequent_gains, learn_pairs, number_words, plain_words, rare_pair_gains,
+)
 from careledger.llm.words import slices, text_buffers, word_spans
 from careledger.operators.materialize import materialize
 
@@ -60,10 +63,24 @@ def classify_documents(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     good = rows.join(ids, F.col("doc_id") == F.col("trusted_id"), "left_semi")
     counts = good.select("text").mapInArrow(_ngrams, "ngram int, found long").groupBy("ngram").agg(F.sum("found").alias("found"))
     table = docs.sparkSession.sparkContext.broadcast(kneser_ney(counts.toArrow()))
-    marked = rows.join(ids, F.col("doc_id") == F.col("trusted_id"), "left").withColumn("good", F.col("trusted_id").isNotNull())
+    model, pairs = learn_pairs(good.select("text"))
+    frequent = docs.sparkSession.sparkContext.broadcast((pairs.pairs, pairs.gains))
+    numbered = rows.withColumn("row", F.xxhash64("doc_id", "lang", "text"))
+    marked = numbered.join(ids, F.col("doc_id") == F.col("trusted_id"), "left").withColumn("good", F.col("trusted_id").isNotNull())
+    costs = materialize(
+        marked.select("row", "doc_id", "lang", "good", "text").mapInArrow(
+            partial(_costs, table=table, model=model, frequent=frequent),
+            "row long, doc_id long, lang string, good boolean, cost double, symbols long",
+        )
+    )
+    rare = rare_pair_gains(marked.select("row", "good", "text"), model, frequent, pairs).withColumn("copies", F.lit(0))
+    # Equal rows share a number, so each gets its part of what they save together.
+    saved = rare.union(costs.select("row", F.lit(0.0), F.lit(1))).groupBy(F.col("row").alias("saved_row")).agg(
+        (F.sum("gain") / F.sum("copies")).alias("saved")
+    )
     scored = materialize(
-        marked.select("doc_id", "lang", "good", "text").mapInArrow(
-            partial(_perplexities, table=table), "doc_id long, lang string, good boolean, perplexity double"
+        costs.join(saved, F.col("row") == F.col("saved_row")).select(
+            "doc_id", "lang", "good", F.exp((F.col("cost") - F.col("saved")) / F.greatest("symbols", F.lit(1))).alias("perplexity")
         )
     )
     quantile = F.percentile_approx("perplexity", F.lit(QUANTILE), F.lit(10_000)) * SLACK
@@ -76,10 +93,17 @@ def classify_documents(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
 def _codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Every symbol with the three before it as one number, and the texts' places among them."""
+    codes, places = _spell(texts, word_spans(texts))
+    offsets, _ = text_buffers(texts)
+    return codes, places[offsets - offsets[0]]
+
+
+def _spell(texts: pa.Array, spans: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """Every symbol with the three before it as one number, and the place of every byte among them."""
     offsets, data = text_buffers(texts)
     data, offsets = data[offsets[0] : offsets[-1]], offsets - offsets[0]
     line = symbols()[data]
-    starts, ends, first, hashes = word_spans(texts)
+    starts, ends, first, hashes = spans
     again = np.flatnonzero(hashes[1:] == hashes[:-1]) + 1
     again = again[~np.isin(again, first)]
     # All but the first byte of a repeated word go.
@@ -88,7 +112,8 @@ def _codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     change[ends[again]] -= 1
     kept = np.cumsum(change[:-2], dtype=np.int8) == 0
     line[starts[again]] = REPEAT
-    places = np.concatenate(([0], np.cumsum(kept)))[offsets]
+    every = np.concatenate(([0], np.cumsum(kept)))
+    places = every[offsets]
     line = line[kept].astype(np.int32)
     codes = line.copy()
     # To what follows it, a repeat is a letter like any other: one repeat makes no other likelier.
@@ -100,7 +125,7 @@ def _codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             at = places[:-1] + near
             before[at[at < places[1:]]] = START
         codes |= before << (6 * back)
-    return codes, places
+    return codes, every
 
 
 def _ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,10 +140,7 @@ def _ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _discounts(counts: np.ndarray) -> np.ndarray:
     """What is taken off counts of 0, 1, 2 and more."""
-    n1, n2, n3, n4 = (max(int((counts == k).sum()), 1) for k in (1, 2, 3, 4))
-    y = n1 / (n1 + 2 * n2)
-    taken = np.array([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3])
-    return np.clip(taken, [0, 0.1, 0.1, 0.1], [0, 0.95, 1.9, 2.9])
+    return discounts(*[(counts == k).sum() for k in (1, 2, 3, 4)])
 
 
 def _interpolate(counts: np.ndarray, lower: np.ndarray, taken: np.ndarray) -> np.ndarray:
@@ -149,15 +171,40 @@ def kneser_ney(counts: pa.Table) -> np.ndarray:
     return out
 
 
-def _perplexities(batches: Iterator[pa.RecordBatch], table: Broadcast) -> Iterator[pa.RecordBatch]:
+def _costs(batches: Iterator[pa.RecordBatch], table: Broadcast, model: Broadcast, frequent: Broadcast) -> Iterator[pa.RecordBatch]:
+    """``-log p`` of each text without what its rarer pairs save, and its number of symbols."""
+    words = model.value
     for batch in batches:
-        found = []
+        good = batch["good"].to_numpy(zero_copy_only=False).astype(int)
+        costs, symbols_found = [np.zeros(0)], [np.zeros(0, np.int64)]
         for start, end in slices(batch["text"]):
-            codes, places = _codes(batch["text"].slice(start, end - start))
-            sums = np.concatenate(([0], np.cumsum(table.value[codes], dtype=np.float64)))
-            found.append(np.exp((sums[places[1:]] - sums[places[:-1]]) / np.maximum(np.diff(places), 1)))
-        values = np.concatenate(found) if found else np.zeros(0)
-        yield pa.record_batch([batch["doc_id"], batch["lang"], batch["good"], pa.array(values)], names=["doc_id", "lang", "good", "perplexity"])
+            texts = batch["text"].slice(start, end - start)
+            spans = word_spans(texts)
+            codes, places = _spell(texts, spans)
+            offsets, _ = text_buffers(texts)
+            offsets = offsets - offsets[0]
+            spelled = np.concatenate(([0], np.cumsum(table.value[codes], dtype=np.float64)))[places]
+            starts, ends, first, hashes, plain, again = plain_words(texts, spans)
+            numbers = number_words(words.words, hashes, plain)
+            own = np.repeat(good[start:end], np.diff(first))
+            if len(words.few):
+                numbers[words.few[numbers] & (own == 1)] = -1
+            known = numbers >= 0
+            # A known word costs what the model of words says, in place of its spelling.
+            change = np.where(again, 0, words.unknown)
+            change[known] = words.single[own[known], numbers[known]] - (spelled[ends] - spelled[starts])[known]
+            pairs, within = find_pairs(first, numbers)
+            change = np.concatenate(([0], np.cumsum(change)))
+            cost = spelled[offsets[1:]] - spelled[offsets[:-1]] + change[first[1:]] - change[first[:-1]]
+            if len(pairs):
+                after = words.backoff[pairs >> WORD_BITS] - frequent_gains(pairs, good[start:end][within], *frequent.value)
+                cost += np.bincount(within, after, minlength=len(texts))
+            costs.append(cost)
+            symbols_found.append(np.diff(places[offsets]))
+        yield pa.record_batch(
+            [*(batch[name] for name in ("row", "doc_id", "lang", "good")), pa.array(np.concatenate(costs)), pa.array(np.concatenate(symbols_found))],
+            names=["row", "doc_id", "lang", "good", "cost", "symbols"],
+        )
 
 
 def perplexity_report(spark: SparkSession, sf_dir: str) -> DataFrame:
