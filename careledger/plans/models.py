@@ -35,6 +35,11 @@ def _num(c: str | Column) -> Column:
     return F.coalesce(col.cast("double"), F.lit(0.0))
 
 
+def _join_by_shuffle(left: DataFrame, right: DataFrame, on: Column, how: str) -> DataFrame:
+    """A join to a table that grows like ``left``: it never passes through the driver, as one sent to every task does."""
+    return left.join(right.hint("merge"), on, how)
+
+
 def _fit_classifier(
     data: DataFrame, numeric: list[str], categorical: list[str], id_col: str, seed: int = 7, linear: bool = False
 ):
@@ -106,12 +111,10 @@ def unpaid_claim_features(
         _num(F.col("department_id").try_cast("int")).alias("department"),
         diagnoses.alias("diagnoses"),
     )
-    joined = (
-        claims.join(balance, claims["claim_id"] == balance["__c"], "inner")
-        .join(charges, claims["claim_id"] == charges["__k"], "left")
-        .join(visits, claims["appointment_id"] == visits["__v"], "left")
-        .join(people, claims["patient_id"] == people["__p"], "left")
-    )
+    joined = _join_by_shuffle(claims, balance, claims["claim_id"] == balance["__c"], "inner")
+    joined = _join_by_shuffle(joined, charges, claims["claim_id"] == charges["__k"], "left")
+    joined = _join_by_shuffle(joined, visits, claims["appointment_id"] == visits["__v"], "left")
+    joined = _join_by_shuffle(joined, people, claims["patient_id"] == people["__p"], "left")
     return joined.select(
         "claim_id", "label", "uninsured", "has_secondary", "referred", "claim_type", "department", "diagnoses",
         _num("charge_lines").alias("charge_lines"), _num("charged").alias("charged"), _num("max_charge").alias("max_charge"),
@@ -181,8 +184,9 @@ def readmission_features(
         *[F.coalesce(F.sum(c).over(w), F.lit(0)).cast("double").alias(f"prior_{c[:-7]}")
           for c in ["visits_on_day", "inpatient_on_day", "emergency_on_day", "conditions_on_day", "disorders_on_day"]],
     )
-    s = stays.join(stay_rows, stays["encounter_id"] == stay_rows["__e"], "inner")
-    joined = s.join(history, (s["patient_id"] == history["patient_id"]) & (s["start_date"] == history["day"]), "left")
+    s = _join_by_shuffle(stays, stay_rows, stays["encounter_id"] == stay_rows["__e"], "inner")
+    same_day = (s["patient_id"] == history["patient_id"]) & (s["start_date"] == history["day"])
+    joined = _join_by_shuffle(s, history, same_day, "left")
     return joined.select(
         "encounter_id", s["patient_id"], "label", "stay_cost", "stay_base_cost",
         F.datediff("discharge_date", "start_date").cast("double").alias("length_of_stay"),

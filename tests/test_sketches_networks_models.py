@@ -188,3 +188,15 @@ def test_models_build_their_rows_once(spark):
     scored, _ = _fit_classifier(rows, ["x"], [], "key", linear=True)
     assert scored.count() == 400 and scored.agg(F.max("score")).first()[0] <= 1
     assert built.value == 400
+
+
+def test_readmission_features_are_not_collected_for_joins(spark):
+    visits = spark.createDataFrame(
+        [("e1", "p", "2020-01-01", "inpatient"), ("e2", "p", "2020-01-09", "inpatient")],
+        "id string, patient_id string, start_date string, encounter_class string",
+    ).selectExpr("id", "patient_id", "date(start_date) AS start_date", "encounter_class", "5.0 AS total_claim_cost", "1.0 AS base_encounter_cost")
+    conditions = spark.createDataFrame([("p", "2020-01-01", "Cough (disorder)")], "patient_id string, start_date string, description string")
+    stays = visits.selectExpr("id AS encounter_id", "patient_id", "start_date AS discharge_date", "id = 'e1' AS readmitted")
+    features = models.readmission_features(visits, conditions, stays)
+    assert "Broadcast" not in features._jdf.queryExecution().executedPlan().toString()
+    assert {r.encounter_id: (r.label, r.prior_visits, r.prior_disorders) for r in features.collect()} == {"e1": (1, 0, 0), "e2": (0, 1, 1)}
