@@ -83,15 +83,16 @@ def plain_words(texts: pa.Array, spans: tuple[np.ndarray, ...] | None = None) ->
 class Places:
     """Finds hashes in a sorted array by their leading bits, which is faster than a binary search."""
 
-    BITS = 20
+    BITS = 18
 
     def __init__(self, hashes: np.ndarray):
         self.hashes = np.append(hashes, np.uint64(2**64 - 1))
-        self.begins = np.searchsorted(hashes, np.arange(1 << self.BITS, dtype=np.uint64) << np.uint64(64 - self.BITS))
+        begins = np.arange(1 << self.BITS, dtype=np.uint64) << np.uint64(64 - self.BITS)
+        self.begins = np.searchsorted(hashes, begins).astype(np.int32)
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Each hash's place, or -1."""
-        at = self.begins[hashes >> np.uint64(64 - self.BITS)]
+        at = self.begins[hashes >> np.uint64(64 - self.BITS)].astype(np.int64)
         late = np.flatnonzero(self.hashes[at] < hashes)
         while len(late):
             at[late] += 1
@@ -171,7 +172,7 @@ def learn_pairs(texts: DataFrame) -> tuple[Broadcast, PairGains]:
     top = table.orderBy(F.desc("found"), "pair").limit(FREQUENT).toArrow()
     found = top["pair"].to_numpy().view(np.uint64)
     order = np.argsort(found)
-    marks = mark_hashes(table.select("pair"), 27)
+    marks = mark_hashes(table.select("pair"))
     gains = np.stack([top[name].to_numpy()[order] for name in ("gain", "own_gain")])
     return sent, PairGains(Places(found[order]), gains, marks, table.select("pair", "gain", "own_gain"))
 
@@ -192,7 +193,7 @@ def word_model(words: Places, few: np.ndarray, sums: dict[str, np.ndarray]) -> W
     every = max(before.sum(), 1)
     unknown = -np.log(max(len(few), 1) / 2 / every)
     single = -np.log(np.stack([before - 0.5, np.maximum(before - 1, 1) - 0.5]) / every)
-    return WordModel(words, few, single, backoff, unknown, taken, totals)
+    return WordModel(words, few, single.astype(np.float32), backoff.astype(np.float32), unknown, taken, totals)
 
 
 def _gains(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
