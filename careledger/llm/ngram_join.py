@@ -184,15 +184,14 @@ def _links(texts: DataFrame, sets: DataFrame, words: int, percent: int) -> DataF
         partial(_marked_tokens, marks=mark_hashes(shared.select("token"))), "set long, n int, token long"
     )
     met = materialize(held.join(shared, "token").distinct())
-    prefixes = firsts.select("set", "n", "rare", "hashed", "rare_end", "hashed_end").dropDuplicates(["set"])
-    prefixes = prefixes.withColumn("repeats", F.greatest(*[F.size(x) - F.size(F.array_distinct(x)) for x in ("rare", "hashed")]))
     spokes = met.where("set <> centre").select("centre", "set").distinct()
     # Members that resemble the centre are near copies of one text: they are compared in tasks.
     spokes = materialize(
-        _with_prefixes(spokes.select(F.col("centre").alias("a"), F.col("set").alias("b")), prefixes).select(
+        _with_prefixes(spokes.select(F.col("centre").alias("a"), F.col("set").alias("b")), firsts.select("set", F.col("hashed").alias("prefix")))
+        .select(
             F.col("a.set").alias("centre"),
             F.col("b.set").alias("set"),
-            (F.size(F.array_intersect("a.hashed", "b.hashed")) * 3 >= F.least(F.size("a.hashed"), F.size("b.hashed"))).alias("near"),
+            (F.size(F.array_intersect("a.prefix", "b.prefix")) * 3 >= F.least(F.size("a.prefix"), F.size("b.prefix"))).alias("near"),
         )
     )
     near = spokes.where("near").select("centre", "set")
@@ -206,11 +205,13 @@ def _links(texts: DataFrame, sets: DataFrame, words: int, percent: int) -> DataF
     pairs = a.join(b, (F.col("a.token") == F.col("b.token")) & apart & (longest * percent <= least * 100)).select(
         F.least("a.set", "b.set").alias("a"), F.greatest("a.set", "b.set").alias("b")
     )
-    pairs = materialize(
-        _with_prefixes(pairs.distinct(), prefixes)
-        .where(_can_link("rare", percent) & _can_link("hashed", percent))
-        .select(F.col("a.set").alias("a"), F.col("b.set").alias("b"))
-    )
+    pairs = pairs.distinct()
+    # One order after the other: few pairs are left to meet the second prefixes.
+    for order in ("hashed", "rare"):
+        prefixes = firsts.select("set", "n", F.col(order).alias("prefix"), F.col(f"{order}_end").alias("end"))
+        pairs = materialize(
+            _with_prefixes(pairs, prefixes).where(_can_link(percent)).select(F.col("a.set").alias("a"), F.col("b.set").alias("b"))
+        )
     asked = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).union(near.select("set")).distinct()
     sets = materialize(_full_sets(texts, asked, words))
     one, other = sets.toDF("a", "left"), sets.toDF("b", "right")
@@ -220,24 +221,22 @@ def _links(texts: DataFrame, sets: DataFrame, words: int, percent: int) -> DataF
 
 def _with_prefixes(pairs: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Pairs of set ids with both sides' prefixes, as structs ``a`` and ``b``."""
-    side = prefixes.select("set", F.struct(*prefixes.columns).alias("side"))
+    side = prefixes.dropDuplicates(["set"]).select("set", F.struct(*prefixes.columns).alias("side"))
     first = pairs.join(side.toDF("a", "one"), "a").select("b", "one")
     return first.join(side.toDF("b", "other"), "b").select(F.col("one").alias("a"), F.col("other").alias("b"))
 
 
-def _can_link(order: str, percent: int) -> F.Column:
-    """Whether the common prefix under one order leaves room for a link.
+def _can_link(percent: int) -> F.Column:
+    """Whether the common prefix under an order leaves room for a link.
 
     Common tokens before the nearer prefix end are in both prefixes; past it
     there are no more than the tokens that set has left.
     """
-    a, b = F.col("a.n") - F.size(f"a.{order}"), F.col("b.n") - F.size(f"b.{order}")
-    common = F.size(F.array_intersect(f"a.{order}", f"b.{order}"))
-    room = F.when(F.col(f"a.{order}_end") < F.col(f"b.{order}_end"), a).when(
-        F.col(f"a.{order}_end") > F.col(f"b.{order}_end"), b
-    ).otherwise(F.greatest(a, b))
+    a, b = F.col("a.n") - F.size("a.prefix"), F.col("b.n") - F.size("b.prefix")
+    common = F.size(F.array_intersect("a.prefix", "b.prefix"))
+    room = F.when(F.col("a.end") < F.col("b.end"), a).when(F.col("a.end") > F.col("b.end"), b).otherwise(F.greatest(a, b))
     # Tokens that fell on the same 32 bits count once in the intersection.
-    common = common + F.greatest("a.repeats", "b.repeats")
+    common = common + F.greatest(*[F.size(x) - F.size(F.array_distinct(x)) for x in ("a.prefix", "b.prefix")])
     return (common > 0) & ((common + room) * (100 + percent) >= (F.col("a.n") + F.col("b.n")) * percent)
 
 

@@ -57,6 +57,16 @@ def test_components_match_all_pairs(documents, monkeypatch, size, percent, frequ
     assert sorted(map(tuple, found)) == brute_force(rows, size, percent)
 
 
+def test_pairs_carry_one_prefix_at_a_time(documents, monkeypatch):
+    """Prefixes are most of what the join shuffles, so rows never carry those of both orders."""
+    joined, join = [], ngram_join._with_prefixes
+    monkeypatch.setattr(ngram_join, "_with_prefixes", lambda pairs, prefixes: joined.append(prefixes.dtypes) or join(pairs, prefixes))
+    rows = corpus()
+    found = link_near_duplicates(documents(rows)).drop("text_key").collect()
+    assert sorted(map(tuple, found)) == brute_force(rows, 4, 85)
+    assert joined and all(sum(kind.startswith("array") for _, kind in columns) == 1 for columns in joined)
+
+
 def test_one_of_each_group_stays(spark, documents):
     rows = corpus() + [(None, "no id"), (0, "a b c d")]
     rows.append(rows[5])
